@@ -17,7 +17,7 @@ from clickwise.plans.history import clean_log
 from clickwise.plans.impressions import sessions
 from clickwise.plans.sql_parts import BEHAVIOUR_CTE, CLEAN_IMPRESSIONS_CTE, CLEAN_LOG_CTE, HISTORY_CTE
 
-_ALL = f"WITH {CLEAN_IMPRESSIONS_CTE}, {CLEAN_LOG_CTE}, {HISTORY_CTE}, {BEHAVIOUR_CTE}"
+ENGAGEMENT_CTES = _ALL = f"WITH {CLEAN_IMPRESSIONS_CTE}, {CLEAN_LOG_CTE}, {HISTORY_CTE}, {BEHAVIOUR_CTE}"
 
 
 def behaviour(spark: SparkSession, data_dir: str) -> DataFrame:

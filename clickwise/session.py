@@ -41,3 +41,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_dir(spark), "clickwise", job, uuid.uuid4().hex)
+
+
+def materialize(spark: SparkSession, df, job: str):
+    """Write ``df`` as Parquet under a new run folder and read it back.
+
+    Cuts lineage with a stored table that every executor can read, so later
+    steps neither recompute the plan nor lose it with an executor.
+    """
+    path = os.path.join(run_dir(spark, job), "table")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

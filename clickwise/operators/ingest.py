@@ -60,7 +60,7 @@ class IngestResult(NamedTuple):
 
 
 def ingest_impressions(
-    labelled: DataFrame,
+    labelled: DataFrame | None,
     unlabelled: DataFrame | None,
     drop: tuple[str, ...] = ("product_category_2",),
     label: str = "is_click",
@@ -71,10 +71,12 @@ def ingest_impressions(
     aggregation runs map-side, so a session delivered very often still costs one
     row per task in the shuffle. The kept row is the smallest copy, which makes
     the result independent of row order even if copies were to disagree.
-    ``unlabelled`` may be None when only labelled sessions are wanted.
+    Either table may be None when only the other kind of session is wanted.
     """
     if unlabelled is None:
         stacked = labelled.withColumn("is_train", F.lit(True))
+    elif labelled is None:
+        stacked = unlabelled.withColumns({label: F.lit(None).cast("int"), "is_train": F.lit(False)})
     else:
         stacked = stack_impressions(labelled, unlabelled)
     stacked = clean_strings(stacked).drop(*drop)
@@ -96,7 +98,7 @@ def ingest_impressions(
     return IngestResult(clean, quarantine)
 
 
-def clean_impressions(labelled: DataFrame, unlabelled: DataFrame | None) -> DataFrame:
+def clean_impressions(labelled: DataFrame | None, unlabelled: DataFrame | None) -> DataFrame:
     """The clean, one-row-per-session impressions of :func:`ingest_impressions`."""
     return ingest_impressions(labelled, unlabelled).clean
 
@@ -106,6 +108,11 @@ def clean_labelled(labelled: DataFrame) -> DataFrame:
     return clean_impressions(labelled, None)
 
 
+def clean_unlabelled(unlabelled: DataFrame) -> DataFrame:
+    """Clean, one-row-per-session impressions to be scored, reading no other table."""
+    return clean_impressions(None, unlabelled)
+
+
 def clean_browse_log(log: DataFrame) -> DataFrame:
     """Trim text and map null tokens to null; every row is kept."""
     return clean_strings(log.select(*LOG_KEYS))

@@ -22,13 +22,22 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: list[str], broadcast: bool = False) -> DataFrame:
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, broadcast: bool = False
+) -> DataFrame:
+    """Join on ``keys`` with null equal to null; the right side's keys are dropped."""
     tagged = {k: f"__rk_{k}" for k in keys}
     r = right.withColumnsRenamed(tagged)
     if broadcast:
         r = F.broadcast(r)
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[v]) for k, v in tagged.items()])
-    return left.join(r, cond, "left").drop(*tagged.values())
+    out = left.join(r, cond, how)
+    return out if how in ("left_anti", "left_semi", "anti", "semi") else out.drop(*tagged.values())
+
+
+def left_join(left: DataFrame, right: DataFrame, keys: list[str], broadcast: bool = False) -> DataFrame:
+    """Many-to-one left outer join that keeps every left row."""
+    return null_safe_join(left, right, keys, "left", broadcast)
 
 
 def row_bound_ok(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:

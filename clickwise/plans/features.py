@@ -125,31 +125,55 @@ def fill_sentinel(df: DataFrame, cols: list[str], value: int = SENTINEL) -> Data
     return df.fillna(value, subset=cols)
 
 
-def dense_feature_table(
-    inputs: CleanInputs,
-    encode_on: str = "all",
-    cutoff: dt.datetime = DEFAULT_CUTOFF,
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """Every session with all named numeric features and the day; gaps become -111.
+@dataclass(frozen=True)
+class FeatureState:
+    """Everything learned from the data that feature rows are built from.
 
-    The per-user history summary and the per-user exposure counts are combined
-    into one user table first (both come out of their aggregations partitioned
-    by ``user_id``), so each impression is joined once on the pair and once on
-    the user; click rates are broadcast lookups.
+    ``pairs`` is the per-(user, product) history; ``users`` joins the per-user
+    history summary with the per-user exposure counts (both come out of their
+    aggregations partitioned by ``user_id``, so the full outer join adds no
+    shuffle); ``rates`` holds the fourteen fitted click-rate lookups.
     """
-    prepared = prepared_impressions(inputs.impressions)
+
+    pairs: DataFrame
+    users: DataFrame
+    rates: DataFrame
+
+
+def fit_feature_state(
+    inputs: CleanInputs, encode_on: str = "all", cutoff: dt.datetime = DEFAULT_CUTOFF
+) -> FeatureState:
     hist = history_tables(inputs.log)
-    lookups = fit_lookups(encoding_rows(prepared, encode_on, cutoff))
+    lookups = fit_lookups(encoding_rows(prepared_impressions(inputs.impressions), encode_on, cutoff))
     users = hist.users.select("user_id", *bh.USER_FEATURES).join(lookups.exposure, "user_id", "full_outer")
-    joined = bh.attach_pair_history(prepared, hist.pairs)
-    joined = left_join(joined, users, ["user_id"])
+    return FeatureState(hist.pairs.select(*bh.PAIR_KEYS, *bh.PAIR_FEATURES), users, lookups.rates)
+
+
+def apply_feature_state(impressions: DataFrame, state: FeatureState, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Dense features of clean impressions from a fitted state; gaps become -111.
+
+    Each impression is joined once on the pair and once on the user; the
+    click-rate lookups are broadcast after a size check.
+    """
+    prepared = prepared_impressions(impressions)
+    joined = bh.attach_pair_history(prepared, state.pairs)
+    joined = left_join(joined, state.users, ["user_id"])
     features = bh.derive_engagement(joined)
-    features = apply_click_rates(features, lookups.rates, CLICK_RATE_SPECS)
+    features = apply_click_rates(features, state.rates, CLICK_RATE_SPECS)
     features = fill_sentinel(features, DENSE_FEATURES)
     return features.select(*DENSE_COLUMNS, *keep)
 
 
+def dense_feature_table(
+    inputs: CleanInputs,
+    encode_on: str = "all",
+    cutoff: dt.datetime = DEFAULT_CUTOFF,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Every session with all named numeric features and the day; gaps become -111."""
+    return apply_feature_state(inputs.impressions, fit_feature_state(inputs, encode_on, cutoff), keep)
+
+
 MATRIX_KEYS = ["session_id", "split", "is_click", "day"]
 
 
@@ -167,6 +191,21 @@ class ModelMatrix:
     glm_features: list[str]
 
 
+def matrix_rows(
+    dense: DataFrame, levels: list[OneHotLevel], cutoff: dt.datetime = DEFAULT_CUTOFF
+) -> ModelMatrix:
+    """One-hot encode dense rows (kept with their category columns and time) and split them."""
+    encoded = one_hot_encode(dense, levels, drop_source=True)
+    onehot = [lv.feature for lv in levels]
+    rows = encoded.withColumn("split", split_column("date_time", "is_train", cutoff))
+    feats = DENSE_FEATURES + onehot
+    casted = rows.select(*MATRIX_KEYS, *[F.col(c).cast("double").alias(c) for c in feats])
+    return ModelMatrix(casted, feats, onehot + DENSE_FEATURES + ["day"])
+
+
+MATRIX_SOURCE_COLUMNS = tuple(ONE_HOT_COLUMNS) + ("date_time",)
+
+
 def model_matrix(
     inputs: CleanInputs,
     encode_on: str = "all",
@@ -179,11 +218,5 @@ def model_matrix(
     feature but ``day``; the logistic model also gets ``day``.
     """
     levels = levels if levels is not None else matrix_levels(inputs)
-    dense = dense_feature_table(inputs, encode_on, cutoff, keep=tuple(ONE_HOT_COLUMNS) + ("date_time",))
-    encoded = one_hot_encode(dense, levels, drop_source=True)
-    onehot = [lv.feature for lv in levels]
-    rows = encoded.withColumn("split", split_column("date_time", "is_train", cutoff))
-    feats = DENSE_FEATURES + onehot
-    casted = rows.select(*MATRIX_KEYS, *[F.col(c).cast("double").alias(c) for c in feats])
-    glm = onehot + DENSE_FEATURES + ["day"]
-    return ModelMatrix(casted, feats, glm)
+    dense = dense_feature_table(inputs, encode_on, cutoff, keep=MATRIX_SOURCE_COLUMNS)
+    return matrix_rows(dense, levels, cutoff)

@@ -23,7 +23,16 @@ from clickwise.operators.metrics import blend, exact_auc, pearson
 from clickwise.operators.splits import FIT, UNLABELLED, VALIDATION, fit_rows
 from clickwise.plans.encodings import inputs
 from clickwise.plans.engagement import ENGAGEMENT_CTES, impression_pair_features
-from clickwise.plans.features import ModelMatrix, model_matrix
+from clickwise.plans.features import (
+    MATRIX_SOURCE_COLUMNS,
+    FeatureState,
+    ModelMatrix,
+    apply_feature_state,
+    fit_feature_state,
+    matrix_levels,
+    matrix_rows,
+)
+from clickwise.operators.encoding import OneHotLevel
 from clickwise.session import materialize, run_dir
 from clickwise.sources.sinks import write_submission
 from clickwise.sources.tables import read_table
@@ -37,6 +46,8 @@ class ModelRun:
 
     matrix: ModelMatrix
     rows: DataFrame
+    state: FeatureState
+    levels: list[OneHotLevel]
     gbt: GBTClassificationModel | None = None
     glm: GeneralizedLinearRegressionModel | None = None
     glm_used: list[str] = field(default_factory=list)
@@ -47,25 +58,39 @@ class ModelRun:
 
     def scored(self) -> DataFrame:
         """Every row with ``gbt`` and ``glm`` probabilities (when fitted)."""
-        out = self.rows
-        if self.gbt is not None:
-            out = mdl.gbt_probability(self.gbt, out)
-        if self.glm is not None:
-            out = mdl.glm_probability(self.glm, out.withColumn(mdl.FEATURES, F.col(GLM_FEATURES))).withColumn(
-                "glm", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("glm")))
-            )
-        return out.drop(mdl.FEATURES, GLM_FEATURES)
+        return score_vectors(self.rows, self.gbt, self.glm)
 
 
-def prepare_run(spark: SparkSession, data_dir: str, encode_on: str = "all") -> ModelRun:
-    """Build the model matrix and store it with both feature vectors."""
-    matrix = model_matrix(inputs(spark, data_dir), encode_on=encode_on)
+def score_vectors(rows: DataFrame, gbt=None, glm=None) -> DataFrame:
+    """Add ``gbt`` and ``glm`` probabilities to rows holding both feature vectors."""
+    out = rows
+    if gbt is not None:
+        out = mdl.gbt_probability(gbt, out)
+    if glm is not None:
+        out = mdl.glm_probability(glm, out.withColumn(mdl.FEATURES, F.col(GLM_FEATURES))).withColumn(
+            "glm", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("glm")))
+        )
+    return out.drop(mdl.FEATURES, GLM_FEATURES)
+
+
+def assemble_both(matrix: ModelMatrix, glm_columns: list[str]) -> DataFrame:
+    """Matrix rows with the tree vector and the logistic vector side by side."""
     rows = mdl.assemble(matrix.rows, matrix.tree_features)
-    rows = mdl.assemble(rows, matrix.glm_features, GLM_FEATURES)
+    rows = mdl.assemble(rows, glm_columns, GLM_FEATURES)
     keys = ["session_id", "split", "is_click", "day"]
     extra = [c for c in matrix.glm_features if c not in keys]
-    rows = rows.select(*keys, mdl.FEATURES, GLM_FEATURES, *extra)
-    return ModelRun(matrix, materialize(spark, rows, "model_matrix"))
+    return rows.select(*keys, mdl.FEATURES, GLM_FEATURES, *extra)
+
+
+def prepare_run(spark: SparkSession, data_dir: str, encode_on: str = "all") -> ModelRun:
+    """Fit the feature state, build the model matrix and store it with both vectors."""
+    ins = inputs(spark, data_dir)
+    levels = matrix_levels(ins)
+    state = fit_feature_state(ins, encode_on)
+    dense = apply_feature_state(ins.impressions, state, keep=MATRIX_SOURCE_COLUMNS)
+    matrix = matrix_rows(dense, levels)
+    rows = assemble_both(matrix, matrix.glm_features)
+    return ModelRun(matrix, materialize(spark, rows, "model_matrix"), state, levels)
 
 
 def fit_trees(run: ModelRun, settings: mdl.TreeSettings = mdl.TreeSettings()) -> ModelRun:

@@ -28,7 +28,10 @@ from clickwise.sources.tables import read_table
 #: Score given to a session whose encoding key was never seen (a rate of -111 / 100).
 UNSEEN_SCORE = -1.11
 
-_VALIDATION = F.col("is_train") & (F.col("date_time") >= F.lit(DEFAULT_CUTOFF).cast("timestamp_ntz"))
+
+
+def _validation():
+    return F.col("is_train") & (F.col("date_time") >= F.lit(DEFAULT_CUTOFF).cast("timestamp_ntz"))
 
 
 def _leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +39,7 @@ def _leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    rated = _leak_free(spark, data_dir).filter(_VALIDATION)
+    rated = _leak_free(spark, data_dir).filter(_validation())
     return rated.select("is_click", F.coalesce(F.col("product_event_rate") / 100, F.lit(UNSEEN_SCORE)).alias("score"))
 
 
@@ -71,7 +74,7 @@ def approx_auc(spark: SparkSession, data_dir: str, bins: int = 2000) -> DataFram
 
 
 def _stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    rated = _leak_free(spark, data_dir).filter(_VALIDATION | ~F.col("is_train"))
+    rated = _leak_free(spark, data_dir).filter(_validation() | ~F.col("is_train"))
     return rated.select(
         "session_id",
         "is_train",
@@ -118,7 +121,7 @@ def rate_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for fitted_on, encode_on in (("all", "all"), ("fit", "fit")):
         rated = rated_sessions(spark, data_dir, encode_on, DEFAULT_CUTOFF, keep=("is_train", "date_time", "is_click"))
-        val = rated.filter(_VALIDATION)
+        val = rated.filter(_validation())
         stacked = val.select(
             "is_click",
             F.explode(

@@ -170,6 +170,10 @@ def campaign_click_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CAMPAIGN_CLICK_SHARE_SQL = f"""WITH {CLEAN_IMPRESSIONS_CTE}, {CLEAN_LABELLED_CTE}
+SELECT campaign_id, avg(is_click) AS share FROM lab GROUP BY campaign_id"""
+
+
 def submission_alignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair each template ID with its campaign's click share, by ID; write the CSV.
 

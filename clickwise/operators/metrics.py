@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwise.operators.running import sliced
+
 #: Partitions used for the range partitioning of distinct scores.
 AUC_PARTITIONS = 64
 
@@ -46,7 +48,7 @@ def exact_auc(
         F.sum((F.col("_y") == 1).cast("long")).alias("_p"),
         F.sum((F.col("_y") == 0).cast("long")).alias("_n"),
     )
-    ranged = by_score.repartitionByRange(partitions, *groups, "_s").withColumn("_pid", F.spark_partition_id())
+    ranged = sliced(by_score, [*groups, "_s"], partitions, "_pid")
     local = Window.partitionBy(*groups, "_pid").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_n_before", F.coalesce(F.sum("_n").over(local), F.lit(0)))
     totals = ranged.groupBy(*groups, "_pid").agg(F.sum("_n").alias("_n_part"))

@@ -25,6 +25,7 @@ from clickwise.operators.ingest import (
 )
 from clickwise.operators.metrics import class_balance as split_class_balance
 from clickwise.operators.metrics import rate_by
+from clickwise.operators.running import prior_totals
 from clickwise.operators.splits import DEFAULT_CUTOFF
 from clickwise.operators.splits import temporal_holdout as add_holdout
 from clickwise.plans.sql_parts import CLEAN_IMPRESSIONS_CTE, CLEAN_LABELLED_CTE, IMPUTED_COLS, clean_sql
@@ -325,3 +326,75 @@ def approx_campaign_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     return sessions(spark, data_dir).groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("sessions"), F.approx_count_distinct("user_id", rsd).cast("long").alias("users_estimate")
     )
+
+
+def campaign_hour_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rate of labelled sessions per campaign and hour of day.
+
+    Shows whether a campaign's pull depends on the time of day, beyond the
+    campaign's overall rate and the hour's overall rate.
+    """
+    lab = labelled_sessions(spark, data_dir).withColumn("hour_of_day", hour_of_day("date_time"))
+    return rate_by(lab, ["campaign_id", "hour_of_day"]).select(
+        "campaign_id", "hour_of_day", "sessions", "clicks", "click_rate"
+    )
+
+
+CAMPAIGN_HOUR_CLICK_RATES_SQL = f"""WITH {CLEAN_LABELLED_CTE}
+SELECT campaign_id, CAST(hour(date_time) AS INTEGER) AS hour_of_day, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(sum(CASE WHEN is_click = 1 THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+       100.0 * sum(CASE WHEN is_click = 1 THEN 1 ELSE 0 END) / count(*) AS click_rate
+FROM lab GROUP BY 1, 2"""
+
+
+def user_click_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: the user's labelled sessions and clicks at strictly earlier times.
+
+    Covers labelled and to-be-scored sessions alike. Only labelled sessions
+    count as history, and only those before the session's own time, so the
+    rate never sees the session's own label or any later one: a click-rate
+    feature that is free of leakage by event time. ``prior_click_rate`` is in
+    percent and null without earlier labelled sessions.
+    """
+    imp = sessions(spark, data_dir)
+    events = imp.select(
+        "user_id",
+        "date_time",
+        F.col("is_train").cast("long").alias("prior_sessions"),
+        F.when(F.col("is_train"), F.col("is_click")).otherwise(0).cast("long").alias("prior_clicks"),
+    )
+    totals = prior_totals(
+        events, ["user_id"], "date_time", {"prior_sessions": F.col("prior_sessions"), "prior_clicks": F.col("prior_clicks")}
+    )
+    joined = imp.select("session_id", "user_id", "date_time", "is_train", "is_click").join(
+        totals, ["user_id", "date_time"], "left"
+    )
+    rate = F.when(F.col("prior_sessions") > 0, F.lit(100.0) * F.col("prior_clicks") / F.col("prior_sessions"))
+    return joined.select(
+        "session_id",
+        "user_id",
+        "date_time",
+        "is_train",
+        "is_click",
+        F.coalesce("prior_sessions", F.lit(0)).alias("prior_sessions"),
+        F.coalesce("prior_clicks", F.lit(0)).alias("prior_clicks"),
+        rate.alias("prior_click_rate"),
+    )
+
+
+USER_CLICK_HISTORY_SQL = f"""WITH {CLEAN_IMPRESSIONS_CTE}, per_time AS (
+  SELECT user_id, date_time,
+         sum(CASE WHEN is_train THEN 1 ELSE 0 END) AS n,
+         sum(CASE WHEN is_train THEN is_click ELSE 0 END) AS c
+  FROM imp WHERE date_time IS NOT NULL GROUP BY 1, 2
+), prior AS (
+  SELECT user_id, date_time,
+         CAST(coalesce(sum(n) OVER w, 0) AS BIGINT) AS prior_sessions,
+         CAST(coalesce(sum(c) OVER w, 0) AS BIGINT) AS prior_clicks
+  FROM per_time
+  WINDOW w AS (PARTITION BY user_id ORDER BY date_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT i.session_id, i.user_id, i.date_time, i.is_train, i.is_click,
+       coalesce(p.prior_sessions, 0) AS prior_sessions, coalesce(p.prior_clicks, 0) AS prior_clicks,
+       CASE WHEN p.prior_sessions > 0 THEN 100.0 * p.prior_clicks / p.prior_sessions END AS prior_click_rate
+FROM imp i LEFT JOIN prior p ON p.user_id = i.user_id AND p.date_time = i.date_time"""

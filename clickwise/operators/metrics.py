@@ -115,6 +115,43 @@ def binned_auc(df: DataFrame, label: str | Column, score: str | Column, bins: in
     )
 
 
+def quantile_edges(df: DataFrame, score: str, bins: int, accuracy: int = 20000) -> list[float]:
+    """Approximate ``bins``-quantile cut points of ``score`` (one mergeable sketch aggregate).
+
+    Only the at most ``bins - 1`` cut points reach the driver.
+    """
+    probs = [i / bins for i in range(1, bins)]
+    row = df.agg(F.percentile_approx(score, probs, accuracy).alias("_edges")).first()
+    return sorted(set((row["_edges"] if row is not None else None) or []))
+
+
+def calibration_bins(df: DataFrame, label: str, score: str, bins: int = 10, accuracy: int = 20000) -> DataFrame:
+    """Per score bin: sessions, score range, mean score and observed positive share.
+
+    Bins are cut at approximate quantiles of the score, so each holds about one
+    ``bins``-th of the rows (ties keep a score in one bin). Rows with a null
+    label or score are left out. A calibrated score has ``mean_score`` close
+    to ``observed_rate`` in every bin.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    base = df.select(F.col(label).cast("double").alias("_y"), F.col(score).cast("double").alias("_s")).filter(
+        F.col("_y").isNotNull() & F.col("_s").isNotNull()
+    )
+    splits = [float("-inf")] + quantile_edges(base, "_s", bins, accuracy) + [float("inf")]
+    binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_bin").transform(base)
+    out = binned.groupBy("_bin").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.min("_s").alias("low"),
+        F.max("_s").alias("high"),
+        F.avg("_s").alias("mean_score"),
+        F.avg("_y").alias("observed_rate"),
+    )
+    return out.select(
+        (F.col("_bin").cast("int") + 1).alias("bin"), "sessions", "low", "high", "mean_score", "observed_rate"
+    )
+
+
 def pearson(df: DataFrame, a: str, b: str) -> DataFrame:
     """``pairs`` and Pearson ``pearson`` over rows where both are non-null.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickwise.operators import models as mdl
 from clickwise.operators.joins import left_join
-from clickwise.operators.metrics import blend, exact_auc, pearson
+from clickwise.operators.metrics import blend, calibration_bins, exact_auc, pearson
 from clickwise.operators.splits import FIT, UNLABELLED, VALIDATION, fit_rows
 from clickwise.plans.encodings import inputs
 from clickwise.plans.engagement import ENGAGEMENT_CTES, impression_pair_features
@@ -281,6 +281,35 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return aucs.unionByName(corr)
 
 
+def feature_importance(spark: SparkSession, data_dir: str, settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
+    """Per model-matrix column: the trees' impurity-gain importance and its rank.
+
+    Importances are Spark's gain-based values averaged over the trees and
+    scaled to sum to 1; columns never split on get 0. The table has one row per
+    model column, so it is built from the fitted model's parameters.
+    """
+    run = prepare_run(spark, data_dir)
+    fit_trees(run, settings)
+    values = run.gbt.featureImportances.toArray()
+    names = run.matrix.tree_features
+    order = sorted(range(len(names)), key=lambda i: (-float(values[i]), i))
+    rank = {i: r + 1 for r, i in enumerate(order)}
+    rows = [(i + 1, names[i], float(values[i]), rank[i]) for i in range(len(names))]
+    return spark.createDataFrame(rows, "position int, column_name string, importance double, rank int")
+
+
+def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Calibration of the 0.6/0.4 blend on validation: per score decile, mean score against click share.
+
+    The two models are fitted on the fit split; the blend is not a fitted
+    probability, so this shows how far its values can be read as one.
+    """
+    run = fitted_run(spark, data_dir)
+    scored = run.scored().filter(F.col("split") == VALIDATION).withColumn("blend", blend("glm", "gbt"))
+    scored = materialize(spark, scored.select("is_click", "blend"), "score_calibration")
+    return calibration_bins(scored, "is_click", "blend", bins)
+
+
 def click_propensity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tree, logistic and blended probabilities per template session; three CSV files.
 

@@ -95,3 +95,29 @@ def test_binned_auc_within_one_percent(spark):
     approx = binned_auc(df, "is_click", "score").first()
     assert approx["positives"] == sum(y for y, _ in rows)
     assert abs(approx["auc"] - exact) / exact < 0.01
+
+
+def test_calibration_bins_match_brute_force(spark):
+    import bisect
+    import random
+
+    from clickwise.operators.metrics import calibration_bins, quantile_edges
+
+    rng = random.Random(3)
+    # scores with heavy ties, a null score and a null label
+    rows = [(rng.randrange(2), round(rng.random(), 1)) for _ in range(400)] + [(1, None), (None, 0.5)]
+    df = spark.createDataFrame(rows, "y int, s double")
+    got = {r["bin"]: r for r in calibration_bins(df, "y", "s", bins=4).collect()}
+    edges = quantile_edges(df.filter("y IS NOT NULL AND s IS NOT NULL"), "s", 4)
+    kept = [(y, s) for y, s in rows if y is not None and s is not None]
+    expect: dict[int, list] = {}
+    for y, s in kept:
+        expect.setdefault(bisect.bisect_right(edges, s) + 1, []).append((y, s))
+    assert sorted(got) == sorted(expect)
+    assert sum(r["sessions"] for r in got.values()) == len(kept)
+    for b, members in expect.items():
+        r = got[b]
+        assert r["sessions"] == len(members)
+        assert abs(r["observed_rate"] - sum(y for y, _ in members) / len(members)) < 1e-12
+        assert abs(r["mean_score"] - sum(s for _, s in members) / len(members)) < 1e-12
+        assert r["low"] <= r["mean_score"] <= r["high"]

@@ -65,3 +65,15 @@ def test_small_tree_fit_scores_in_unit_interval(spark):
     assert all(0.0 <= p <= 1.0 for p in probs)
     margins = mdl.gbt_round_margins(model, df, ["is_click"])
     assert margins.count() == 200 * model.getNumTrees
+
+
+def test_feature_importance_covers_every_tree_column(spark, sf0001):
+    from clickwise.plans import models as plans
+
+    out = plans.feature_importance(spark, sf0001, mdl.TreeSettings(rounds=3)).collect()
+    assert out
+    assert abs(sum(r["importance"] for r in out) - 1.0) < 1e-9
+    assert sorted(r["rank"] for r in out) == list(range(1, len(out) + 1))
+    assert len({r["column_name"] for r in out}) == len(out)
+    top = min(out, key=lambda r: r["rank"])
+    assert top["importance"] == max(r["importance"] for r in out)

@@ -8,7 +8,9 @@ ties counting one half, computed without any single-task step over the rows:
 2. those rows are range-partitioned by (group, score); each partition computes
    running negative counts locally;
 3. the per-partition negative totals (one row per partition and group) give
-   each partition its offset, which is broadcast back.
+   each partition its offset, joined back on (group, partition). That table
+   has at most groups x partitions rows; Spark broadcasts it when its measured
+   size is small, and shuffles it otherwise.
 
 Only the per-partition totals are ever gathered, never the scores.
 """
@@ -54,7 +56,7 @@ def exact_auc(
     totals = ranged.groupBy(*groups, "_pid").agg(F.sum("_n").alias("_n_part"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_pid", F.coalesce(F.sum("_n_part").over(earlier), F.lit(0)).alias("_offset"))
-    joined = ranged.join(F.broadcast(offsets), [*groups, "_pid"], "inner")
+    joined = ranged.join(offsets, [*groups, "_pid"], "inner")
     wins = F.col("_p") * (F.col("_offset") + F.col("_n_before") + F.col("_n") / 2.0)
     out = joined.groupBy(*groups).agg(
         F.sum("_p").alias("positives"), F.sum("_n").alias("negatives"), F.sum(wins).alias("_wins")

@@ -60,7 +60,8 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id
     grams = items.select(F.explode(F.transform(F.sequence(F.lit(1), F.col("n") - probe + 1), lambda i: F.xxhash64(F.slice("words", i, probe)))).alias("gram"))
     windows = items.select("item", length.alias("length"), F.explode(F.transform(F.sequence(F.lit(1), F.col("n") - length + 1), lambda i: F.array_join(F.slice("words", i, length), " "))).alias("window"))
 
-    keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("text_key"), normal_words(text_col).alias("words"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("text_key"), F.col(text_col).alias("text"))
+    keyed = texts.select("id", "text_key", normal_words("text").alias("words"))
     n = F.size("words")
     hashes = lambda size, step: F.transform(_starts(n, size, step), lambda i: F.xxhash64(F.slice("words", i + 1, size)))
     looked_up = F.when(n >= WINDOW, hashes(PROBE, STRIDE)).otherwise(F.array().cast("array<bigint>"))
@@ -69,10 +70,11 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id
     probed = probed.join(_bounded(grams.distinct().withColumn("found", F.lit(True))), "gram", "left")
     probed = materialize(spark, probed.groupBy("id", "text_key", "n_words").agg(F.max("found").alias("found")), "benchmark-probes")
 
-    same = lambda other: keyed.id.eqNullSafe(other.id) & (keyed.text_key == other.text_key)
     suspects = probed.filter("found").select("id", "text_key")
+    same = texts.id.eqNullSafe(suspects.id) & (texts.text_key == suspects.text_key)
+    read = texts.join(suspects, same, "left_semi").select("id", "text_key", normal_words("text").alias("words"))
     spans = F.concat(*(F.transform(_starts(n, size), lambda i, size=size: F.struct(i.alias("at"), F.lit(size).alias("length"), F.array_join(F.slice("words", i + 1, size), " ").alias("window"))) for size in [*short, WINDOW]))
-    hits = keyed.join(suspects, same(suspects), "left_semi").select("id", "text_key", F.explode(spans).alias("span")).select("id", "text_key", "span.*")
+    hits = read.select("id", "text_key", F.explode(spans).alias("span")).select("id", "text_key", "span.*")
     hits = hits.join(_bounded(windows.distinct()), ["length", "window"])
     covered = F.flatten(F.transform(F.collect_set(F.struct("at", "length")), lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1)))
     found = hits.groupBy("id", "text_key").agg(F.size(F.array_distinct(covered)).alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))

@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from clickwise.llm.words import TextSlice, text_slices
+from clickwise.llm.words import FOLD_ASCII, TextSlice, text_slices
 
 SLICE_BYTES = 2 << 20
 #: Distinct pieces a task remembers; the memory is emptied when full.
-CACHED_PIECES = 250_000
+CACHED_PIECES = 500_000
 
 _LETTER, _PUNCT, _SPACE = (np.zeros(256, bool) for _ in range(3))
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
@@ -52,13 +52,14 @@ class PieceEncoder:
     """Turns slices of texts into indices of distinct pieces, whose ids it keeps.
 
     ``encode`` maps a list of new piece texts to lists of ids. ``ids_of`` returns the ids
-    of a run of pieces; ``known`` counts the remembered pieces.
+    of a run of pieces. ``loose`` is for tokenizers that drop white space and ignore case:
+    pieces that differ in these alone are then one. ``learned`` is told of new pieces.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], list[list[int]]], learned=None):
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], list[list[int]]], learned=None, loose: bool = False):
         added = tokenizer.get_added_tokens_decoder().values()
         self.whole = tuple(t.content.encode() for t in added)
-        self.encode, self.learned = encode, learned
+        self.encode, self.learned, self.loose = encode, learned, loose
         self._clear()
 
     def _clear(self) -> None:
@@ -79,12 +80,23 @@ class PieceEncoder:
             self.learned(new, found, not self.index)
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
 
+    def _compared(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes by which pieces are told apart, and where each piece begins in them."""
+        offsets = np.r_[starts, len(data)].astype(np.int64)
+        folded = FOLD_ASCII[data] if self.loose else data
+        if not self.loose or any(w in folded.tobytes() for w in self.whole):
+            return data, offsets
+        spaces = starts[_SPACE[data[starts]]]
+        keep = np.ones(len(data), bool)
+        keep[spaces] = False
+        return folded[keep], offsets - np.searchsorted(spaces, offsets)
+
     def slices(self, column: pa.Array) -> Iterator[tuple[TextSlice, np.ndarray, np.ndarray]]:
         """For each slice of texts: its pieces' indices, and each text's first piece."""
         for part in text_slices(column, SLICE_BYTES):
             starts = piece_starts(part, self.whole)
-            offsets = np.r_[starts, len(part.data)].astype(np.int64)
-            pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(part.data)).dictionary_encode()
+            data, offsets = self._compared(part.data, starts)
+            pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
             texts = pieces.dictionary.to_pylist()
             if len(self.index) + len(texts) > CACHED_PIECES:
                 self._clear()

@@ -33,10 +33,16 @@ MAGIC = int.from_bytes(b"TOKHUF01", "little")
 END_ID = 1
 
 
+def _ignores_case_and_space(tokenizer) -> bool:
+    plain = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    return plain("A b") == plain("a  B\n") == plain(" a") + plain("b")
+
+
 def _encode(path: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(path)
-        encoder = PieceEncoder(tokenizer, lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+        encode = lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        encoder = PieceEncoder(tokenizer, encode, loose=_ignores_case_and_space(tokenizer))
         for batch in batches:
             out = []
             for _, pieces, first in encoder.slices(batch.column(1)):

@@ -130,7 +130,8 @@ def _association(found: WordWindows, toxic: np.ndarray, params: ToxicityParams)
     Buckets of too few texts get 0: they would only name single documents.
     """
     buckets, n_words = params.buckets, len(found.first) - 1
-    seen = np.unique(np.stack([np.repeat(found.text, found.windows.shape[1]), found.windows.ravel()]), axis=1)
+    pairs = np.unique((found.text[:, None] * (n_words + 1) + found.windows).ravel())
+    seen = np.stack(np.divmod(pairs, n_words + 1))
     seen = seen[:, seen[1] < n_words]
     counts = np.diff(found.first)[seen[1]]
     step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)

@@ -73,7 +73,12 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id
     suspects = probed.filter("found").select("id", "text_key")
     same = texts.id.eqNullSafe(suspects.id) & (texts.text_key == suspects.text_key)
     read = texts.join(suspects, same, "left_semi").select("id", "text_key", normal_words("text").alias("words"))
-    spans = F.concat(*(F.transform(_starts(n, size), lambda i, size=size: F.struct(i.alias("at"), F.lit(size).alias("length"), F.array_join(F.slice("words", i + 1, size), " ").alias("window"))) for size in [*short, WINDOW]))
+
+    def spans_of(size: int) -> Column:
+        window = lambda i: F.array_join(F.slice("words", i + 1, size), " ")
+        return F.transform(_starts(n, size), lambda i: F.struct(i.alias("at"), F.lit(size).alias("length"), window(i).alias("window")))
+
+    spans = F.concat(*(spans_of(size) for size in [*short, WINDOW]))
     hits = read.select("id", "text_key", F.explode(spans).alias("span")).select("id", "text_key", "span.*")
     hits = hits.join(_bounded(windows.distinct()), ["length", "window"])
     covered = F.flatten(F.transform(F.collect_set(F.struct("at", "length")), lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1)))

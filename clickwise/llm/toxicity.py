@@ -96,13 +96,12 @@ def word_vectors(table: np.ndarray, features: np.ndarray, first: np.ndarray) ->
 
 @dataclass
 class ToxicityModel:
-    """A fitted network; ``centre`` and ``scale`` put its decision at a score of one half."""
+    """A fitted network; log-odds of ``centre`` give a score of one half."""
 
     params: ToxicityParams
     network: Params
     table: np.ndarray
     centre: float = 0.0
-    scale: float = 1.0
 
     def window_odds(self, found: WordWindows) -> np.ndarray:
         vectors = word_vectors(self.table, found.features, found.first)
@@ -115,7 +114,7 @@ class ToxicityModel:
         for part in words.text_slices(column):
             found = word_windows(part, self.params)
             np.maximum.at(out, part.lo + found.text, self.window_odds(found))
-        return 1 / (1 + np.exp(np.clip(-self.scale * (out - self.centre), -60, 700)))
+        return np.where(np.isneginf(out), 0, 1 / (1 + np.exp(np.clip(self.centre - out, -60, 60))))
 
 
 def _best_per_text(values: np.ndarray, text: np.ndarray) -> np.ndarray:

@@ -40,16 +40,20 @@ def base32_sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def target_uri(url: str | None) -> str:
+    """The URL on one line, or a stand-in where a page has none."""
+    return (url or "urn:no-url").replace("\r", "%0D").replace("\n", "%0A")
+
+
 def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record. A revisit keeps the HTTP header, which tells the payload's length."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
-    target = (url or "urn:no-url").replace("\r", "%0D").replace("\n", "%0A")
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{page_id}>",
-        f"WARC-Target-URI: {target}",
+        f"WARC-Target-URI: {target_uri(url)}",
         f"WARC-Date: {FETCHED}",
         f"WARC-Payload-Digest: sha1:{base32_sha1(payload)}",
         "Content-Type: application/http;msgtype=response",
@@ -94,7 +98,7 @@ def _write(folder: str):
                     for page_id, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                         record = gzip.compress(record_bytes(page_id, url, html.encode(), refers_to), 1, mtime=0)
                         archive.write(record)
-                        index.append(f"{url} 20260101000000 {json.dumps({'filename': ARCHIVE, 'offset': at, 'length': len(record)})}")
+                        index.append(f"{target_uri(url)} 20260101000000 {json.dumps({'filename': ARCHIVE, 'offset': at, 'length': len(record)})}")
                         at += len(record)
                 package.writestr(INDEX, "\n".join(index))
             yield pa.RecordBatch.from_arrays([pa.array([path])], ["path"])

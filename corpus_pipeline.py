@@ -33,9 +33,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Untouched texts stay as they are. Documents of which nothing is left go.
     """
-    kept = substring_dedup.remove_repeats(docs).filter("n_removed > 0").select("doc_id", "kept")
-    text = F.coalesce("kept", "text")
-    out = docs.join(kept, "doc_id", "left").filter("kept is null or kept <> ''").withColumn("text", text)
+    kept = substring_dedup.remove_repeats(docs).filter("n_removed > 0").select("doc_id", F.col("kept").alias("_left"))
+    out = docs.join(kept, "doc_id", "left").filter("_left is null or _left <> ''").withColumn("text", F.coalesce("_left", "text"))
     return out.withColumn("n_chars", F.char_length("text").cast(dict(docs.dtypes)["n_chars"])).select(docs.columns)
 
 

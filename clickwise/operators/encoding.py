@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.operators.joins import BROADCAST_MAX_ROWS, left_join, row_bound_ok
+from clickwise.operators.joins import left_join
 
 
 @dataclass(frozen=True)
@@ -84,19 +84,15 @@ def rate_lookup(fitted: DataFrame, spec: RateSpec) -> DataFrame:
     return fitted.filter(F.col("rate_name") == spec.name).select(*spec.keys, F.col("rate").alias(spec.name))
 
 
-def apply_click_rates(
-    df: DataFrame, fitted: DataFrame, specs=CLICK_RATE_SPECS, max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def apply_click_rates(df: DataFrame, fitted: DataFrame, specs=CLICK_RATE_SPECS) -> DataFrame:
     """Attach every rate to ``df``; unseen keys get null.
 
-    ``fitted`` should be cached or read from storage: its row count is checked
-    once, and below ``max_rows`` all lookups are broadcast, so the fourteen joins
-    run in one stage without moving ``df``. Above it they are shuffle joins.
+    ``fitted`` should be cached or read from storage, so that it is computed once and
+    Spark knows its size when it chooses how to join.
     """
-    small = row_bound_ok(fitted, max_rows)
     out = df
     for spec in specs:
-        out = left_join(out, rate_lookup(fitted, spec), list(spec.keys), broadcast=small)
+        out = left_join(out, rate_lookup(fitted, spec), list(spec.keys))
     return out
 
 

@@ -69,8 +69,9 @@ def ingest_impressions(
 
     Copies of a session are collapsed by one ``groupBy(session_id)``; its partial
     aggregation runs map-side, so a session delivered very often still costs one
-    row per task in the shuffle. The kept row is the smallest copy, which makes
-    the result independent of row order even if copies were to disagree.
+    row per task in the shuffle. Copies agree; should they not, each column keeps its
+    smallest value, so the result does not depend on row order. Columns are reduced one
+    by one, so that only those a job uses are read.
     Either table may be None when only the other kind of session is wanted.
     """
     if unlabelled is None:
@@ -83,7 +84,7 @@ def ingest_impressions(
     value_cols = [c for c in CLEAN_IMPRESSION_COLUMNS if c in stacked.columns and c != "session_id"]
     bad_label = F.col("is_train") & ~F.coalesce(F.col(label).isin(0, 1), F.lit(False))
     per_session = stacked.groupBy("session_id").agg(
-        F.min(F.struct(*value_cols)).alias("row"),
+        *(F.min(c).alias(c) for c in value_cols),
         F.bool_or("is_train").alias("in_labelled"),
         F.bool_or(~F.col("is_train")).alias("in_unlabelled"),
         F.bool_or(bad_label).alias("bad_label"),
@@ -92,7 +93,7 @@ def ingest_impressions(
         F.col("in_labelled") & F.col("in_unlabelled"), F.lit("session in both tables")
     ).when(F.col("bad_label"), F.lit("label not 0 or 1"))
     per_session = per_session.withColumn("reason", reason)
-    clean = per_session.filter(F.col("reason").isNull()).select("session_id", "row.*")
+    clean = per_session.filter(F.col("reason").isNull()).select("session_id", *value_cols)
     bad = per_session.filter(F.col("reason").isNotNull()).select("session_id", "reason")
     quarantine = stacked.join(bad, "session_id", "inner")
     return IngestResult(clean, quarantine)

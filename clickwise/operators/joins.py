@@ -5,10 +5,7 @@ built here treat null as its own value. Lookup keys are renamed before the join
 and dropped after it, so lookups derived from the same table as the left side
 never make column references ambiguous.
 
-``left_join`` lets Spark choose the strategy (sort-merge, or broadcast when
-adaptive execution measures a small side at run time). ``lookup_join``
-broadcasts only a side whose row count has been checked against a bound, and
-falls back to a shuffle join above it.
+Spark chooses the strategy: sort-merge, or broadcast where it measures a small side.
 """
 
 from __future__ import annotations
@@ -16,37 +13,17 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: Largest lookup, in rows, that ``lookup_join`` will broadcast to executors.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, broadcast: bool = False
-) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join on ``keys`` with null equal to null; the right side's keys are dropped."""
     tagged = {k: f"__rk_{k}" for k in keys}
     r = right.withColumnsRenamed(tagged)
-    if broadcast:
-        r = F.broadcast(r)
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[v]) for k, v in tagged.items()])
     out = left.join(r, cond, how)
     return out if how in ("left_anti", "left_semi", "anti", "semi") else out.drop(*tagged.values())
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: list[str], broadcast: bool = False) -> DataFrame:
+def left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Many-to-one left outer join that keeps every left row."""
-    return null_safe_join(left, right, keys, "left", broadcast)
-
-
-def row_bound_ok(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(
-    left: DataFrame, lookup: DataFrame, keys: list[str], max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Left join to a fitted lookup, broadcasting it only below ``max_rows`` rows."""
-    return left_join(left, lookup, keys, broadcast=row_bound_ok(lookup, max_rows))
+    return null_safe_join(left, right, keys, "left")

@@ -5,8 +5,8 @@ ties counting one half, computed without any single-task step over the rows:
 
 1. rows collapse to one row per (group, distinct score) with positive and
    negative counts (partial aggregation, so skewed scores are cheap);
-2. those rows are range-partitioned by (group, score); each partition computes
-   running negative counts locally;
+2. those rows are range-partitioned by (group, score) and stored once; each
+   partition computes running negative counts locally;
 3. the per-partition negative totals (one row per partition and group) give
    each partition its offset, joined back on (group, partition). That table
    has at most groups x partitions rows; Spark broadcasts it when its measured
@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from clickwise.operators.running import sliced
 
-#: Partitions used for the range partitioning of distinct scores.
-AUC_PARTITIONS = 64
-
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -35,7 +32,7 @@ def exact_auc(
     label: str | Column,
     score: str | Column,
     groups: list[str] | None = None,
-    partitions: int = AUC_PARTITIONS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Exact ROC AUC per group: ``positives``, ``negatives``, ``auc``.
 
@@ -68,11 +65,6 @@ def exact_auc(
     return out.select(*groups, "positives", "negatives", auc.alias("auc"))
 
 
-def exact_auc_value(df: DataFrame, label: str, score: str) -> float | None:
-    row = exact_auc(df, label, score).first()
-    return None if row is None else row["auc"]
-
-
 def binned_auc(df: DataFrame, label: str | Column, score: str | Column, bins: int = 2000, accuracy: int = 20000) -> DataFrame:
     """AUC from score bins, for very large sets: ``positives``, ``negatives``, ``auc``.
 

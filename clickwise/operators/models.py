@@ -178,11 +178,10 @@ def glm_terms(model: GeneralizedLinearRegressionModel, features: list[str], all_
     Spark lists the intercept last in its summary arrays; here it comes first.
     """
     coefs = list(model.coefficients.toArray())
-    try:
+    se = zs = ps = [None] * (len(coefs) + 1)
+    if model.hasSummary:
         s = model.summary
         se, zs, ps = list(s.coefficientStandardErrors), list(s.tValues), list(s.pValues)
-    except Exception:
-        se = zs = ps = [None] * (len(coefs) + 1)
     by_name = {f: (coefs[i], se[i], zs[i], ps[i]) for i, f in enumerate(features)}
     rows = [("intercept", float(model.intercept), se[-1], zs[-1], ps[-1])]
     for t in all_terms:

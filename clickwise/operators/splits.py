@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Default holdout cutoff: labelled sessions before it are fitted on, the rest validate.
@@ -13,8 +13,10 @@ DEFAULT_CUTOFF = dt.datetime(2026, 3, 6, 0, 0)
 FIT, VALIDATION, UNLABELLED = "fit", "validation", "unlabelled"
 
 
-def _cutoff_lit(cutoff: dt.datetime):
-    return F.lit(cutoff).cast("timestamp_ntz")
+def wall_clock(time: dt.datetime) -> Column:
+    """A wall-clock literal. It is built from text, as a datetime literal would first pass
+    through the session's time zone."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def split_column(ts: str = "date_time", marker: str = "is_train", cutoff: dt.datetime = DEFAULT_CUTOFF):
@@ -22,7 +24,7 @@ def split_column(ts: str = "date_time", marker: str = "is_train", cutoff: dt.dat
     labelled = F.col(marker) if marker else F.lit(True)
     return (
         F.when(~labelled, F.lit(UNLABELLED))
-        .when(F.col(ts) < _cutoff_lit(cutoff), F.lit(FIT))
+        .when(F.col(ts) < wall_clock(cutoff), F.lit(FIT))
         .otherwise(F.lit(VALIDATION))
     )
 
@@ -33,8 +35,4 @@ def temporal_holdout(df: DataFrame, ts: str = "date_time", cutoff: dt.datetime =
 
 
 def fit_rows(df: DataFrame, ts: str = "date_time", cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    return df.filter(F.col(ts) < _cutoff_lit(cutoff))
-
-
-def validation_rows(df: DataFrame, ts: str = "date_time", cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    return df.filter(F.col(ts) >= _cutoff_lit(cutoff))
+    return df.filter(F.col(ts) < wall_clock(cutoff))

@@ -31,7 +31,7 @@ from clickwise.operators.encoding import (
 from clickwise.operators.imputation import FLAGGED_COLUMNS, impute_constants, missing_flags
 from clickwise.operators.ingest import clean_impressions, dedup_browse_log
 from clickwise.operators.joins import left_join
-from clickwise.operators.splits import DEFAULT_CUTOFF, split_column
+from clickwise.operators.splits import DEFAULT_CUTOFF, split_column, wall_clock
 from clickwise.sources.tables import RawInputs
 
 #: Value given to every feature still missing after all joins.
@@ -99,7 +99,7 @@ def encoding_rows(prepared: DataFrame, encode_on: str = "all", cutoff: dt.dateti
     if encode_on == "all":
         return labelled
     if encode_on == "fit":
-        return labelled.filter(F.col("date_time") < F.lit(cutoff).cast("timestamp_ntz"))
+        return labelled.filter(F.col("date_time") < wall_clock(cutoff))
     raise ValueError("encode_on must be 'all' or 'fit'")
 
 

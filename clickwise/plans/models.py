@@ -9,6 +9,7 @@ recomputing the feature plan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass, field
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from clickwise.operators import models as mdl
 from clickwise.operators.joins import left_join
 from clickwise.operators.metrics import blend, calibration_bins, exact_auc, pearson
-from clickwise.operators.splits import FIT, UNLABELLED, VALIDATION, fit_rows
+from clickwise.operators.splits import DEFAULT_CUTOFF, FIT, UNLABELLED, VALIDATION, fit_rows
 from clickwise.plans.encodings import inputs
 from clickwise.plans.engagement import ENGAGEMENT_CTES, impression_pair_features
 from clickwise.plans.features import (
@@ -82,13 +83,17 @@ def assemble_both(matrix: ModelMatrix, glm_columns: list[str]) -> DataFrame:
     return rows.select(*keys, mdl.FEATURES, GLM_FEATURES, *extra)
 
 
-def prepare_run(spark: SparkSession, data_dir: str, encode_on: str = "all") -> ModelRun:
-    """Fit the feature state, build the model matrix and store it with both vectors."""
+def prepare_run(spark: SparkSession, data_dir: str, encode_on: str = "all", cutoff: dt.datetime = DEFAULT_CUTOFF) -> ModelRun:
+    """Fit the feature state, build the model matrix and store it with both vectors.
+
+    Models are fitted on labelled sessions before ``cutoff``; with ``encode_on="fit"`` the
+    click-rate encodings see no later label either.
+    """
     ins = inputs(spark, data_dir)
     levels = matrix_levels(ins)
-    state = fit_feature_state(ins, encode_on)
+    state = fit_feature_state(ins, encode_on, cutoff)
     dense = apply_feature_state(ins.impressions, state, keep=MATRIX_SOURCE_COLUMNS)
-    matrix = matrix_rows(dense, levels)
+    matrix = matrix_rows(dense, levels, cutoff)
     rows = assemble_both(matrix, matrix.glm_features)
     return ModelRun(matrix, materialize(spark, rows, "model_matrix"), state, levels)
 
@@ -110,8 +115,10 @@ def fit_logistic(run: ModelRun) -> ModelRun:
     return run
 
 
-def fitted_run(spark: SparkSession, data_dir: str, trees: bool = True, logistic: bool = True) -> ModelRun:
-    run = prepare_run(spark, data_dir)
+def fitted_run(
+    spark: SparkSession, data_dir: str, encode_on: str = "all", cutoff: dt.datetime = DEFAULT_CUTOFF, trees: bool = True, logistic: bool = True
+) -> ModelRun:
+    run = prepare_run(spark, data_dir, encode_on, cutoff)
     if trees:
         fit_trees(run)
     if logistic:
@@ -123,9 +130,9 @@ def _one_row(spark: SparkSession, schema: str, row: tuple) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
-def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_fit(spark: SparkSession, data_dir: str, encode_on: str = "all", cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Boosted trees fitted on the fit split: rounds kept and exact fit/validation AUC."""
-    run = fitted_run(spark, data_dir, logistic=False)
+    run = fitted_run(spark, data_dir, encode_on, cutoff, logistic=False)
     scored = run.scored().filter(F.col("split").isin(FIT, VALIDATION))
     aucs = {r["split"]: r["auc"] for r in exact_auc(scored, "is_click", "gbt", ["split"]).collect()}
     return _one_row(
@@ -135,9 +142,9 @@ def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gbt_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_score(spark: SparkSession, data_dir: str, encode_on: str = "all", cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Tree click probability of every session, fit, validation and unlabelled."""
-    run = fitted_run(spark, data_dir, logistic=False)
+    run = fitted_run(spark, data_dir, encode_on, cutoff, logistic=False)
     return run.scored().select("session_id", "gbt")
 
 
@@ -159,22 +166,22 @@ def gbt_early_stopping(spark: SparkSession, data_dir: str, monitored: str = FIT,
     return spark.createDataFrame(rows, "round int, monitored_auc double, is_best boolean")
 
 
-def glm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def glm_fit(spark: SparkSession, data_dir: str, encode_on: str = "all", cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Per term of the logistic model: estimate, standard error, z and p (aliased terms null)."""
-    run = fitted_run(spark, data_dir, trees=False)
+    run = fitted_run(spark, data_dir, encode_on, cutoff, trees=False)
     rows = mdl.glm_terms(run.glm, run.glm_used, run.matrix.glm_features)
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, z_value double, p_value double")
 
 
-def glm_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def glm_score(spark: SparkSession, data_dir: str, encode_on: str = "all", cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Logistic click probability of every session, fit, validation and unlabelled."""
-    run = fitted_run(spark, data_dir, trees=False)
+    run = fitted_run(spark, data_dir, encode_on, cutoff, trees=False)
     return run.scored().select("session_id", "glm")
 
 
-def glm_aliased_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def glm_aliased_columns(spark: SparkSession, data_dir: str, encode_on: str = "all", cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Model-matrix columns with no logistic coefficient, and why."""
-    run = prepare_run(spark, data_dir)
+    run = prepare_run(spark, data_dir, encode_on, cutoff)
     fit = run.fit_rows()
     cols = run.matrix.glm_features
     const = set(mdl.constant_columns(fit, cols))
@@ -262,9 +269,9 @@ SELECT CAST(nn AS BIGINT) AS sessions,
 FROM t, ll"""
 
 
-def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_report(spark: SparkSession, data_dir: str, encode_on: str = "all", cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """AUCs of both models and their blend on validation, and score correlation."""
-    run = fitted_run(spark, data_dir)
+    run = fitted_run(spark, data_dir, encode_on, cutoff)
     scored = run.scored().filter(F.col("split").isin(FIT, VALIDATION)).withColumn("blend", blend("glm", "gbt"))
     scored = materialize(spark, scored.select("split", "is_click", "gbt", "glm", "blend"), "model_report")
     long = (
@@ -281,6 +288,11 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return aucs.unionByName(corr)
 
 
+def leak_free_model_report(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """``model_report`` with encodings fitted before the cutoff, so no validation label feeds a feature."""
+    return model_report(spark, data_dir, "fit", cutoff)
+
+
 def feature_importance(spark: SparkSession, data_dir: str, settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
     """Per model-matrix column: the trees' impurity-gain importance and its rank.
 
@@ -310,7 +322,9 @@ def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
     return calibration_bins(scored, "is_click", "blend", bins)
 
 
-def click_propensity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def click_propensity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, encode_on: str = "all", cutoff: dt.datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Tree, logistic and blended probabilities per template session; three CSV files.
 
     Template IDs are paired with scores by ID, never by position; a repeated
@@ -318,7 +332,7 @@ def click_propensity(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     template = read_table(spark, data_dir, "submission_template")
     check_unique_ids(template)
-    run = fitted_run(spark, data_dir)
+    run = fitted_run(spark, data_dir, encode_on, cutoff)
     scores = (
         run.scored()
         .filter(F.col("split") == UNLABELLED)

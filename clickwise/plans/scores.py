@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickwise.operators.encoding import RATE_COLUMNS
 from clickwise.operators.joins import left_join
 from clickwise.operators.metrics import binned_auc, blend, exact_auc, pearson
-from clickwise.operators.splits import DEFAULT_CUTOFF
+from clickwise.operators.splits import DEFAULT_CUTOFF, wall_clock
 from clickwise.plans.encodings import FIT_SPLIT_FILTER, rate_join_ctes, rated_sessions
 from clickwise.plans.impressions import labelled_sessions, sessions
 from clickwise.plans.models import check_unique_ids
@@ -31,7 +31,7 @@ UNSEEN_SCORE = -1.11
 
 
 def _validation():
-    return F.col("is_train") & (F.col("date_time") >= F.lit(DEFAULT_CUTOFF).cast("timestamp_ntz"))
+    return F.col("is_train") & (F.col("date_time") >= wall_clock(DEFAULT_CUTOFF))
 
 
 def _leak_free(spark: SparkSession, data_dir: str) -> DataFrame:

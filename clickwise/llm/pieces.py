@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from clickwise.llm.words import FOLD_ASCII, TextSlice, text_slices
 
 SLICE_BYTES = 2 << 20
-#: Distinct pieces a task remembers; the memory is emptied when full.
+#: Distinct pieces an encoder remembers unless told otherwise; the memory is emptied when full.
 CACHED_PIECES = 500_000
 
 _LETTER, _PUNCT, _SPACE = (np.zeros(256, bool) for _ in range(3))
@@ -56,10 +56,10 @@ class PieceEncoder:
     pieces that differ in these alone are then one. ``learned`` is told of new pieces.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], list[list[int]]], learned=None, loose: bool = False):
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], list[list[int]]], learned=None, loose: bool = False, cached: int = CACHED_PIECES):
         added = tokenizer.get_added_tokens_decoder().values()
         self.whole = tuple(t.content.encode() for t in added)
-        self.encode, self.learned, self.loose = encode, learned, loose
+        self.encode, self.learned, self.loose, self.cached = encode, learned, loose, cached
         self._clear()
 
     def _clear(self) -> None:
@@ -98,7 +98,7 @@ class PieceEncoder:
             data, offsets = self._compared(part.data, starts)
             pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
             texts = pieces.dictionary.to_pylist()
-            if len(self.index) + len(texts) > CACHED_PIECES:
+            if len(self.index) + len(texts) > self.cached:
                 self._clear()
             new = [t for t in texts if t not in self.index]
             if new:

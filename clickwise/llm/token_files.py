@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +39,53 @@ def _ignores_case_and_space(tokenizer) -> bool:
     return plain("A b") == plain("a  B\n") == plain(" a") + plain("b")
 
 
+class WordBatchEncoder:
+    """Encodes lists of short texts; those made of letters alone go many to a call.
+
+    Where a vocabulary marks the last id of each word, joined words can be told apart
+    again. A text that turns out to be more than one word adds a mark, so if there are as
+    many marks as texts, each text is one word; otherwise all are encoded on their own.
+    """
+
+    JOINED = 200
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocab = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
+        if suffix and _ignores_case_and_space(tokenizer):
+            self.ends_word[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, texts: list[str]) -> list[list[int]]:
+        words = [k for k, text in enumerate(texts) if text.isalpha()] if self.ends_word.any() else []
+        joined = [" ".join([texts[k] for k in words[i : i + self.JOINED]]) for i in range(0, len(words), self.JOINED)]
+        flat = [i for ids in self._ids(joined) for i in ids]
+        stops = (np.flatnonzero(self.ends_word[flat]) + 1).tolist() if flat else []
+        if len(stops) != len(words):
+            return self._ids(texts)
+        out: list[list[int]] = [[]] * len(texts)
+        for k, a, b in zip(words, [0, *stops], stops):
+            out[k] = flat[a:b]
+        others = [k for k, text in enumerate(texts) if not text.isalpha()] if words else range(len(texts))
+        for k, ids in zip(others, self._ids([texts[k] for k in others])):
+            out[k] = ids
+        return out
+
+
+@lru_cache(maxsize=1)
+def _piece_encoder(path: str) -> PieceEncoder:
+    """One per Python worker, so that its later tasks know the words of earlier ones."""
+    tokenizer = load_tokenizer(path)
+    return PieceEncoder(tokenizer, WordBatchEncoder(tokenizer), loose=_ignores_case_and_space(tokenizer), cached=1_000_000)
+
+
 def _encode(path: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(path)
-        encode = lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        encoder = PieceEncoder(tokenizer, encode, loose=_ignores_case_and_space(tokenizer))
+        tokenizer, encoder = load_tokenizer(path), _piece_encoder(path)
         for batch in batches:
             out = []
             for _, pieces, first in encoder.slices(batch.column(1)):

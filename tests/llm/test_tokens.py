@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from clickwise.llm.bpe import TreeEncoder, default_tokenizer, encode_texts
 from clickwise.llm.huffman import HuffmanCode, code_lengths
-from clickwise.llm.token_files import read_token_files, write_token_files
+from clickwise.llm.token_files import WordBatchEncoder, read_token_files, write_token_files
 
 
 def library(name):
@@ -47,6 +47,14 @@ def test_token_files(spark, docs, texts, no_docs):
     assert read_token_files(write_token_files(spark, no_docs, path)).count() == 0
 
 
+def test_words_encoded_together_have_their_own_ids():
+    tokenizer, draw = library("word_bpe_49k.json"), random.Random(5)
+    encode, alphabet = WordBatchEncoder(tokenizer), "abzÉçßİσΣ한क़中'1 !"
+    texts = ["".join(draw.choice(alphabet) for _ in range(draw.randint(0, 5))) for _ in range(900)]
+    for some in ([], ["plain"] * 450, texts, *(texts[k : k + 3] for k in range(0, 900, 3))):
+        assert encode(some) == [e.ids for e in tokenizer.encode_batch(some, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("counts", [[1], [5, 5], [2**k for k in range(30)], [1] * 300, [1, 1, 1, 10**9]])
 def test_code_is_complete_and_limited(counts):
     lengths = code_lengths(np.array(counts), 12)

@@ -11,7 +11,7 @@ import os
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.session import run_dir
 
@@ -38,3 +38,12 @@ def open_file(uri: str):
     """A file to read from any position."""
     system, path = _located(uri)
     return system.open_input_file(path)
+
+
+def task_per_file(files: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Deal ``rows``, or the list itself, to as many tasks as ``files`` has rows.
+
+    Rows that only name files are small, so Spark would merge them into one task, which
+    then reads every file. A stated number of partitions is kept.
+    """
+    return (files if rows is None else rows).repartition(max(1, files.count()))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.llm.bpe import default_tokenizer, load_tokenizer
-from clickwise.llm.files import new_file, new_folder, open_file
+from clickwise.llm.files import new_file, new_folder, open_file, task_per_file
 from clickwise.llm.huffman import BLOCK_IDS, HuffmanCode
 from clickwise.llm.pieces import PieceEncoder
 from clickwise.llm.tables import read_text_table, text_or_empty
@@ -198,7 +198,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     ``ids`` is the document's ids as little-endian unsigned 32-bit integers.
     """
-    return files.select("path", "start").repartition("path").mapInArrow(_read, "id long, start long, n_tokens long, ids binary")
+    return task_per_file(files.select("path", "start")).mapInArrow(_read, "id long, start long, n_tokens long, ids binary")
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.files import new_file, new_folder, open_file
+from clickwise.llm.files import new_file, new_folder, open_file, task_per_file
 from clickwise.llm.tables import read_text_table, text_or_empty
 from clickwise.session import run_dir
 
@@ -216,8 +216,9 @@ def _members(data: bytes) -> Iterator[bytes]:
 
 def read_archives(packages: DataFrame, with_payload: bool = True) -> DataFrame:
     """Every record of ``packages(path)``; revisits have no payload of their own."""
-    spans = packages.select("path").repartition("path").mapInArrow(_list, LISTING)
-    return spans.repartition("path", "offset").mapInArrow(_read(with_payload), RECORDS)
+    packages = packages.select("path")
+    spans = task_per_file(packages).mapInArrow(_list, LISTING)
+    return task_per_file(packages, spans).mapInArrow(_read(with_payload), RECORDS)
 
 
 def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,9 +59,9 @@ FROM beh"""
 
 def user_product_feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session with its pair's history columns, null without pair history."""
-    hist = history_tables(clean_log(spark, data_dir))
+    pairs = bh.user_product_history(bh.daily_rollup(clean_log(spark, data_dir)))
     imp = sessions(spark, data_dir).select("session_id", "user_id", "product")
-    return bh.attach_pair_history(imp, hist.pairs).select("session_id", *bh.PAIR_FEATURES)
+    return bh.attach_pair_history(imp, pairs).select("session_id", *bh.PAIR_FEATURES)
 
 
 USER_PRODUCT_FEATURE_JOIN_SQL = f"""WITH {CLEAN_IMPRESSIONS_CTE}, {CLEAN_LOG_CTE}, {HISTORY_CTE}

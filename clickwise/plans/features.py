@@ -32,6 +32,7 @@ from clickwise.operators.imputation import FLAGGED_COLUMNS, impute_constants, mi
 from clickwise.operators.ingest import clean_impressions, dedup_browse_log
 from clickwise.operators.joins import left_join
 from clickwise.operators.splits import DEFAULT_CUTOFF, split_column, wall_clock
+from clickwise.session import materialize
 from clickwise.sources.tables import RawInputs
 
 #: Value given to every feature still missing after all joins.
@@ -69,8 +70,11 @@ class HistoryTables:
 
 
 def history_tables(log: DataFrame) -> HistoryTables:
-    """Daily rollup, per-pair history and per-user summary of a de-duplicated log."""
-    daily = bh.daily_rollup(log)
+    """Daily rollup, per-pair history and per-user summary of a de-duplicated log.
+
+    The rollup is stored, so the log is read once however many tables are used.
+    """
+    daily = materialize(log.sparkSession, bh.daily_rollup(log), "daily-activity")
     pairs = bh.user_product_history(daily)
     return HistoryTables(daily, pairs, bh.user_history_summary(pairs, daily))
 

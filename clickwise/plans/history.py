@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickwise.operators import behaviour as bh
 from clickwise.operators.ingest import LOG_KEYS, clean_browse_log, dedup_browse_log
+from clickwise.plans.features import history_tables
 from clickwise.plans.sql_parts import CLEAN_LOG_CTE, HISTORY_CTE, clean_sql
 from clickwise.session import run_dir
 from clickwise.sources.sinks import write_table
@@ -90,14 +91,9 @@ def user_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_PRODUCT_HISTORY_SQL = f"WITH {CLEAN_LOG_CTE}, {HISTORY_CTE} SELECT * FROM pairs"
 
 
-def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = daily(spark, data_dir)
-    return bh.user_history_summary(bh.user_product_history(d), d)
-
-
 def user_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: product breadth, total views and interests, active days, interest share."""
-    return _summary(spark, data_dir)
+    return history_tables(clean_log(spark, data_dir)).users
 
 
 USER_HISTORY_SUMMARY_SQL = f"""WITH {CLEAN_LOG_CTE}, {HISTORY_CTE}

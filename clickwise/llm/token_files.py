@@ -114,32 +114,22 @@ def _count(kind: type):
     return run
 
 
-def _code(code: HuffmanCode, kind: type):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(len(ids), *code.encode(ids)) for ids in (np.frombuffer(x, kind) for x in batch.column(1).to_pylist())]
-            n, data, blocks = zip(*rows) if rows else ((), (), ())
-            columns = [batch.column(0), pa.array(n, pa.int64()), pa.array(data, pa.binary()), pa.array([b.tobytes() for b in blocks], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "data", "blocks"])
-
-    return run
-
-
-def _write(folder: str, code: HuffmanCode):
+def _write(folder: str, code: HuffmanCode, kind: type):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:  # one file a batch keeps memory bounded
             if not batch.num_rows:
                 continue
             part = batch.column("slice")[0].as_py()
-            data, blocks = batch.column("data").to_pylist(), b"".join(batch.column("blocks").to_pylist())
-            sizes = np.array([len(x) >> 2 for x in data], np.int64)
-            n = batch.column("n").to_numpy()
-            head = np.array([MAGIC, len(data), len(code.symbols), len(blocks) >> 2, sizes.sum()], np.int64)
+            found = [np.frombuffer(x, kind) for x in batch.column("ids").to_pylist()]
+            n = np.array([len(x) for x in found], np.int64)
+            data, starts = zip(*map(code.encode, found))
+            sizes, blocks = np.array([len(x) >> 2 for x in data], np.int64), np.concatenate(starts)
+            head = np.array([MAGIC, len(data), len(code.symbols), len(blocks), sizes.sum()], np.int64)
             uri, out = new_file(folder, ".tok")
             with out:
                 for x in (head, code.symbols, code.lengths, batch.column("id").to_numpy(), n, np.cumsum(sizes) - sizes):
                     out.write(x.tobytes())
-                for x in (blocks, *data):
+                for x in (blocks.tobytes(), *data):
                     out.write(x)
             first = batch.column("id")[0]
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([first.as_py()], pa.int64()), pa.array([uri]), pa.array([int(n.sum())])], ["slice", "first", "path", "n"])
@@ -160,10 +150,10 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
     encoded, kind = spark.read.parquet(stored), _id_type(tokenizer_path)
     counts = encoded.select("ids").mapInArrow(_count(kind), "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n")).toPandas()  # one row per vocabulary entry at most
     code = HuffmanCode.from_counts(counts["symbol"].to_numpy(np.int64), counts["n"].to_numpy(np.int64))
-    coded = encoded.mapInArrow(_code(code, kind), "id long, n long, data binary, blocks binary")
-    ordered = coded.repartitionByRange("id").withColumn("slice", F.spark_partition_id()).sortWithinPartitions("id")
+    # Ids are coded after the shuffle: before it, sampling the ranges would code them twice.
+    ordered = encoded.repartitionByRange("id").withColumn("slice", F.spark_partition_id()).sortWithinPartitions("id")
     listed = f"{run_dir(spark, 'token-ids')}/files"
-    ordered.mapInArrow(_write(new_folder(spark, "token-files"), code), "slice int, first long, path string, n long").write.parquet(listed)
+    ordered.mapInArrow(_write(new_folder(spark, "token-files"), code, kind), "slice int, first long, path string, n long").write.parquet(listed)
     before = Window.orderBy("slice", "first").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return spark.read.parquet(listed).select("path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"), "n")
 

@@ -7,9 +7,11 @@
    odd sketches estimates how many samples differ, which is precise for very similar
    texts; candidates it rules out are not compared further.
 3. What is left falls into clusters. Within a cluster, full shingle sets decide.
-   Clusters too large for one task are cut into blocks; documents not yet in the
-   cluster's largest component visit every block, so no link is lost and pairs
-   within the largest component, which change nothing, are not compared.
+   Clusters too large for one task are cut into blocks. Documents not yet in the
+   cluster's largest component visit each other block that may hold a text like
+   theirs: linked texts share one of their rarest shingles. So no link is lost, texts
+   that only share a common passage do not meet, and pairs within the largest
+   component, which change nothing, are not compared.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from clickwise.llm.runs import key_runs, run_bounds
 from clickwise.llm.tables import read_text_table
 from clickwise.session import materialize
 
+RARITY_BITS = 18  # shingles are counted by so many bits of their hash
 SIGNATURE = "id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"
 
 
@@ -159,6 +162,14 @@ def _candidates(spark: SparkSession, classes: DataFrame, params: NearDedupParams
     return near.union(hot)
 
 
+def _spare(size: int, params: NearDedupParams) -> int:
+    """How many of its shingles a text may have alone and still be linked.
+
+    In any common order of shingles, linked texts thus share one of their first ``_spare + 1``.
+    """
+    return size * (100 - params.similarity) // 100
+
+
 def _links_in_blocks(params: NearDedupParams):
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in key_runs(batches, "block"):
@@ -168,12 +179,16 @@ def _links_in_blocks(params: NearDedupParams):
                 ids, found = part.column("id").to_numpy(), []
                 sets = list(shingle_sets(part.column("text").combine_chunks(), params.shingle_words))
                 sizes = np.array([len(s) for s in sets])
-                _, code = np.unique(np.concatenate(sets), return_inverse=True)
+                _, code, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+                rarest = np.argsort(held, kind="stable")
+                code, held = np.argsort(rarest)[code], held[rarest]
                 holders = np.repeat(np.arange(b - a), sizes)[np.argsort(code, kind="stable")]
-                ends, at = np.cumsum(np.bincount(code)), np.r_[0, np.cumsum(sizes)]
+                ends, at = np.cumsum(held), np.r_[0, np.cumsum(sizes)]
 
                 def linked_to(i):
-                    own = code[at[i] : at[i + 1]]
+                    own = np.sort(code[at[i] : at[i + 1]])
+                    if held[own[_spare(len(own), params)]] == 1:
+                        return np.array([i])
                     begin = np.where(own > 0, ends[own - 1], 0)
                     both = np.bincount(np.concatenate([holders[x:y] for x, y in zip(begin, ends[own])]), minlength=b - a)
                     return np.flatnonzero(100 * both >= params.similarity * (sizes + sizes[i] - both))
@@ -190,6 +205,68 @@ def _compare(rows: DataFrame, params: NearDedupParams) -> DataFrame:
     return rows.select("id", "text", "block").repartition("block").sortWithinPartitions("block").mapInArrow(_links_in_blocks(params), "a long, b long")
 
 
+def _rarity(texts: DataFrame, params: NearDedupParams) -> np.ndarray:
+    """About how many texts hold a shingle, by the last bits of its hash."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in batches:
+            for found in shingle_sets(batch.column(0), params.shingle_words):
+                np.add.at(total, found & np.uint64(len(total) - 1), 1)
+        spots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(spots), pa.array(total[spots])], ["spot", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "spot long, n long").groupBy("spot").agg(F.sum("n").alias("n")).toArrow()
+    rarity = np.zeros(1 << RARITY_BITS, np.int64)
+    rarity[counted.column("spot").to_numpy()] = counted.column("n").to_numpy()
+    return rarity
+
+
+def _rare_shingles(large: DataFrame, params: NearDedupParams) -> DataFrame:
+    """``mark, id, block, place, size``: the first shingles of each text, rarest first.
+
+    ``place`` counts the text's shingles before this one, ``size`` all of them.
+    """
+    rarity = _rarity(large, params)
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks, sizes = [np.zeros(0, np.uint64)], []
+            clusters = batch.column(3).to_numpy().view(np.uint64)
+            for cluster, found in zip(clusters, shingle_sets(batch.column(1), params.shingle_words)):
+                order = np.argsort(rarity[found & np.uint64(len(rarity) - 1)], kind="stable")
+                marks.append(words.mix(found[order[: _spare(len(found), params) + 1]] + cluster))
+                sizes.append(len(found))
+            kept = np.array([len(m) for m in marks[1:]], np.int64)
+            row = np.repeat(np.arange(len(kept)), kept)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(kept) - kept, kept)
+            columns = [np.concatenate(marks).view(np.int64), batch.column(0).to_numpy()[row], batch.column(2).to_numpy()[row], place, np.array(sizes, np.int64)[row]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["mark", "id", "block", "place", "size"])
+
+    return large.select("id", "text", "block", "cluster").mapInArrow(pick, "mark long, id long, block long, place long, size long")
+
+
+def _visits(marks: DataFrame, waiting: DataFrame, params: NearDedupParams) -> DataFrame:
+    """``id, size, block``: the other blocks in which a waiting document may have a link.
+
+    At the first shingle that two texts share, all before it are theirs alone, which
+    bounds how alike they can be.
+    """
+    hosts = marks.groupBy("mark", F.col("block").alias("visited")).agg(F.min("place").alias("least"))
+    met = marks.join(waiting, "id").join(hosts, "mark").filter("visited <> block")
+    met = met.filter(100 * (F.col("size") - F.col("place")) >= params.similarity * (F.col("size") + F.col("least")))
+    return met.select("id", "size", F.col("visited").alias("block")).distinct()
+
+
+def _compare_visits(large: DataFrame, visits: DataFrame, params: NearDedupParams) -> DataFrame:
+    """Exact links between visitors and blocks; a block with many visitors meets them in parts."""
+    parts = visits.groupBy("block").agg(F.ceil(F.sum("size") / params.block_shingles).alias("parts"))
+    hosts = large.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    guests = large.select("id", "text").join(visits, "id").join(parts, "block").withColumn("part", F.pmod(F.xxhash64("id", "block"), "parts"))
+    rows = hosts.select("id", "text", "block", "part").union(guests.select("id", "text", "block", "part"))
+    return _compare(rows.withColumn("block", F.xxhash64("block", "part")), params)
+
+
 def _exact_components(spark: SparkSession, texts: DataFrame, clusters: DataFrame, sizes: DataFrame, params: NearDedupParams) -> DataFrame:
     """``id, root`` by full sets, for all documents of candidate ``clusters(id, root)``."""
     clusters = clusters.withColumnRenamed("root", "cluster").join(sizes, "id")
@@ -199,7 +276,7 @@ def _exact_components(spark: SparkSession, texts: DataFrame, clusters: DataFrame
     rows = materialize(spark, placed.withColumn("block", F.xxhash64("cluster", "own")), "near-dedup-clusters")
     found = materialize(spark, _compare(rows, params), "near-dedup-links")
     large = rows.filter("blocks > 1")
-    tested = None
+    tested = marks = None
     while not large.isEmpty():
         labels = large.select("id", "cluster").join(components(spark, found), "id", "left").withColumn("root", F.coalesce("root", "id"))
         largest = labels.groupBy("cluster", "root").count().groupBy("cluster").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
@@ -207,10 +284,10 @@ def _exact_components(spark: SparkSession, texts: DataFrame, clusters: DataFrame
         waiting = materialize(spark, waiting if tested is None else waiting.join(tested, "id", "left_anti"), "near-dedup-visitors")
         if waiting.isEmpty():
             break
-        visits = large.join(waiting, "id").withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        visits = visits.filter("visited <> own").withColumn("block", F.xxhash64("cluster", "visited"))
-        met = _compare(large.select("id", "text", "block").union(visits.select("id", "text", "block")), params)
-        found = materialize(spark, found.union(met), "near-dedup-links")
+        if marks is None:
+            marks = materialize(spark, _rare_shingles(large, params), "near-dedup-marks")
+        visits = materialize(spark, _visits(marks, waiting, params), "near-dedup-visits")
+        found = materialize(spark, found.union(_compare_visits(large, visits, params)), "near-dedup-links")
         tested = waiting if tested is None else tested.union(waiting)
     return components(spark, found)
 

@@ -8,10 +8,13 @@ import re
 
 import pytest
 
+from clickwise.llm import near_dedup
 from clickwise.llm.graph import components
 from clickwise.llm.near_dedup import NearDedupParams, near_duplicates
 from clickwise.llm.substring_dedup import remove_repeats
 
+from tests.llm.conftest import edited, prose
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -37,6 +40,27 @@ def test_near_duplicates(spark, docs, texts, params):
     assert got == smallest_reachable(texts)
 
 
+@pytest.mark.parametrize("common", [60, 95])
+def test_no_task_holds_a_large_cluster_of_unlinked_texts(spark, monkeypatch, common):
+    """Made-up texts that share a passage; only some have a near copy."""
+    draw, held = random.Random(common), []
+    passage = prose(draw, common)
+    texts = {i: f"{passage} {prose(draw, 120 - common)}" for i in range(90)}
+    texts |= {100 + i: edited(draw, texts[i], 1) for i in range(0, 90, 9)}
+    compare = near_dedup._compare
+
+    def watched(rows, params):
+        held.extend(r["count"] for r in rows.groupBy("block").count().collect())
+        return compare(rows, params)
+
+    monkeypatch.setattr(near_dedup, "_compare", watched)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    params = NearDedupParams(bands=64, rows=1, bucket_rows=4, block_shingles=1200)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(spark, docs, params).collect()}
+    assert got == smallest_reachable(texts)
+    assert max(held) < len(texts) / 2
+
+
 def test_components_of_a_long_path(spark):
     ids = list(range(60))
     random.Random(2).shuffle(ids)

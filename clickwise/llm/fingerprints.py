@@ -16,7 +16,7 @@ from clickwise.llm.ordering import range_slices
 from clickwise.llm.tables import read_text_table, text_or_empty
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 16
+FRACTION = 1 / 4  # enough hashes lie below it in most texts of over 120 words
 LEAST_HASHES = 24
 _SPACE = 1 << 62
 _THRESHOLD = int(_SPACE * FRACTION)

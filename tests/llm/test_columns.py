@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from clickwise.llm import fingerprints as fp
 from clickwise.llm.decontamination import contamination, without_contaminated
 from clickwise.llm.sharding import byte_balanced_shards
+from tests.llm.conftest import prose
 
 
 def test_shards(spark, docs, texts, no_docs):
@@ -42,6 +44,13 @@ def test_fingerprints(spark, docs, texts, no_docs):
     assert fp.fingerprint_edits(spark, no_docs).count() == 0
 
 
+def test_threshold_decides_for_ordinary_texts(spark):
+    draw = random.Random(3)
+    rows = spark.createDataFrame([(prose(draw, 240),) for _ in range(30)], "text string")
+    sizes = [r[0] for r in fp.with_fingerprint(rows, "text", "mark").select(F.size("mark")).collect()]
+    assert min(sizes) > fp.LEAST_HASHES
+
+
 def test_merged_fingerprints_and_containment(spark, texts):
     parts = spark.createDataFrame([(texts[99], " ".join(texts[99].split(" ")[:1500]))], "a string, b string").withColumn("both", F.concat_ws(" ", "a", "b"))
     for name in ("a", "b", "both"):

@@ -193,6 +193,12 @@ def glm_terms(model: GeneralizedLinearRegressionModel, features: list[str], all_
     return [tuple(_num(v) if i else v for i, v in enumerate(r)) for r in rows]
 
 
+def glm_statistics(model: GeneralizedLinearRegressionModel) -> tuple:
+    """Rows, null and residual deviance, their degrees of freedom, and AIC of a fresh fit."""
+    s = model.summary
+    return (s.numInstances, _num(s.nullDeviance), _num(s.deviance), s.residualDegreeOfFreedomNull, s.residualDegreeOfFreedom, _num(s.aic))
+
+
 def _num(v):
     if v is None:
         return None

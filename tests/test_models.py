@@ -42,6 +42,8 @@ def test_spark_glm_matches_closed_form_and_drops_alias(spark):
     assert terms["x"][1] == pytest.approx(1.791759, abs=1e-5)
     assert terms["x"][2] == pytest.approx(1.020621, abs=1e-5)
     assert terms["x2"][1:] == (None, None, None, None)
+    null, fitted = (-2 * sum(n * math.log(p) for n, p in cells) for cells in ([(8, 0.4), (12, 0.6)], [(2, 0.2), (8, 0.8), (6, 0.6), (4, 0.4)]))
+    assert mdl.glm_statistics(model) == pytest.approx((20, null, fitted, 19, 18, fitted + 4), abs=1e-5)
 
 
 def test_constant_columns_are_aliased(spark):

@@ -12,7 +12,7 @@ from clickwise.operators.ingest import dedup_browse_log, ingest_impressions
 from clickwise.plans import encodings, engagement, history
 from clickwise.plans.features import CleanInputs, dense_feature_table
 from clickwise.sources.tables import read_table
-from conftest import data_root
+from data_folders import data_root
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from clickwise.plans import encodings, engagement, history, impressions, models, scores
-from conftest import data_root
+from data_folders import data_root
 from oracle import assert_matches
 
 MODULES = [history, impressions, engagement, encodings, scores, models]

@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 from clickwise.operators import behaviour as bh
 from clickwise.operators.joins import left_join
 from clickwise.operators.metrics import rate_by
+from clickwise.operators.point_in_time import history_before
 from clickwise.plans.features import behaviour_table, history_tables
 from clickwise.plans.history import clean_log
 from clickwise.plans.impressions import sessions
-from clickwise.plans.sql_parts import BEHAVIOUR_CTE, CLEAN_IMPRESSIONS_CTE, CLEAN_LOG_CTE, HISTORY_CTE
+from clickwise.plans.sql_parts import (
+    BEHAVIOUR_CTE,
+    CLEAN_IMPRESSIONS_CTE,
+    CLEAN_LOG_CTE,
+    HISTORY_CTE,
+    behaviour_cte,
+)
 
 ENGAGEMENT_CTES = _ALL = f"WITH {CLEAN_IMPRESSIONS_CTE}, {CLEAN_LOG_CTE}, {HISTORY_CTE}, {BEHAVIOUR_CTE}"
 
@@ -57,6 +64,36 @@ SELECT session_id, is_train, view_counts, interested_counts, days_viewed, max_fr
 FROM beh"""
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen history features as they stood when each ad was shown.
+
+    Only log rows strictly before the impression count, so a model trained on these
+    features sees what live scoring will see. A user or pair that browsed only later is
+    treated as new, and recency is never negative.
+    """
+    imp = sessions(spark, data_dir).select("session_id", "is_train", *bh.PAIR_KEYS, "date_time")
+    known = history_before(imp, clean_log(spark, data_dir))
+    return bh.derive_engagement(known).select("session_id", "is_train", *bh.BEHAVIOUR_COLUMNS)
+
+
+POINT_IN_TIME_FEATURES_SQL = f"""WITH {CLEAN_IMPRESSIONS_CTE}, {CLEAN_LOG_CTE}, seen AS (
+  SELECT i.session_id, l.product, CAST(l.date_time AS DATE) AS day,
+         CAST(count(*) FILTER (WHERE l.action = 'view') AS BIGINT) AS views,
+         CAST(count(*) FILTER (WHERE l.action = 'interest') AS BIGINT) AS interests, max(l.date_time) AS last_time
+  FROM imp i JOIN clean_log l ON l.user_id = i.user_id AND l.date_time < i.date_time GROUP BY ALL
+), pairs AS (
+  SELECT session_id, product, CAST(sum(views) AS BIGINT) AS view_counts, CAST(sum(interests) AS BIGINT) AS interested_counts,
+         count(*) AS days_viewed, max(last_time) AS last_viewed_date,
+         max(views) AS max_frequent_views, max(interests) AS max_frequent_interests
+  FROM seen GROUP BY ALL
+), users AS (
+  SELECT session_id, count(DISTINCT coalesce(product, '')) AS number_of_products, CAST(sum(views) AS BIGINT) AS tot_views,
+         CAST(sum(interests) AS BIGINT) AS tot_interests, count(DISTINCT day) AS days_spent_online
+  FROM seen GROUP BY ALL
+), {behaviour_cte("session_id")}
+SELECT session_id, is_train, {", ".join(bh.BEHAVIOUR_COLUMNS)} FROM beh"""
+
+
 def user_product_feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session with its pair's history columns, null without pair history."""
     pairs = bh.user_product_history(bh.daily_rollup(clean_log(spark, data_dir)))

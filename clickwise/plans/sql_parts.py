@@ -83,14 +83,18 @@ def ratio_sql(num: str, den: str) -> str:
     return f"CASE WHEN {den} IS NULL THEN NULL WHEN {den} = 0 THEN 0.0 ELSE CAST({num} AS DOUBLE) / {den} END"
 
 
-# Impressions with the fifteen history features (before the sentinel fill).
-BEHAVIOUR_CTE = f"""beh_join AS (
+def behaviour_cte(owner: str) -> str:
+    """Impressions with the fifteen history features (before the sentinel fill).
+
+    ``pairs`` and ``users`` hold one history per ``owner``: ``user_id`` or ``session_id``.
+    """
+    return f"""beh_join AS (
   SELECT i.*, p.view_counts, p.interested_counts, p.days_viewed, p.last_viewed_date,
          p.max_frequent_views, p.max_frequent_interests,
          u.number_of_products, u.tot_views, u.tot_interests, u.days_spent_online
   FROM imp i
-  LEFT JOIN pairs p ON p.user_id IS NOT DISTINCT FROM i.user_id AND p.product IS NOT DISTINCT FROM i.product
-  LEFT JOIN users u ON u.user_id IS NOT DISTINCT FROM i.user_id
+  LEFT JOIN pairs p ON p.{owner} IS NOT DISTINCT FROM i.{owner} AND p.product IS NOT DISTINCT FROM i.product
+  LEFT JOIN users u ON u.{owner} IS NOT DISTINCT FROM i.{owner}
 ), beh_fill AS (
   SELECT * REPLACE (
     coalesce(view_counts, 0) AS view_counts, coalesce(interested_counts, 0) AS interested_counts,
@@ -109,3 +113,6 @@ BEHAVIOUR_CTE = f"""beh_join AS (
     CAST(interested_counts > 0 AS INTEGER) AS interested_flag
   FROM beh_fill
 )"""
+
+
+BEHAVIOUR_CTE = behaviour_cte("user_id")

@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.operators.running import sliced
+from clickwise.operators.running import prior_totals, sliced
+from clickwise.session import materialize
 
 
 def _as_col(c: str | Column) -> Column:
@@ -55,9 +56,8 @@ def exact_auc(
     offsets = totals.select(*groups, "_pid", F.coalesce(F.sum("_n_part").over(earlier), F.lit(0)).alias("_offset"))
     joined = ranged.join(offsets, [*groups, "_pid"], "inner")
     wins = F.col("_p") * (F.col("_offset") + F.col("_n_before") + F.col("_n") / 2.0)
-    out = joined.groupBy(*groups).agg(
-        F.sum("_p").alias("positives"), F.sum("_n").alias("negatives"), F.sum(wins).alias("_wins")
-    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0).cast("long"))
+    out = joined.groupBy(*groups).agg(total("_p").alias("positives"), total("_n").alias("negatives"), F.sum(wins).alias("_wins"))
     auc = F.when(
         (F.col("positives") > 0) & (F.col("negatives") > 0),
         F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives").cast("double")),
@@ -188,3 +188,34 @@ def rate_by(df: DataFrame, keys: list[str], label: str = "is_click", extra: dict
     aggs += [v.alias(k) for k, v in (extra or {}).items()]
     out = df.groupBy(*keys).agg(*aggs)
     return out.withColumn("click_rate", F.lit(100.0) * F.col("clicks") / F.col("sessions"))
+
+
+def distribution_distance(df: DataFrame, first: str | Column, columns: list[str], gap: float) -> DataFrame:
+    """Per column, how far its values differ between the ``first`` rows and the others.
+
+    Returns ``feature_name, distance, first_gaps, other_gaps``. ``distance`` is the largest
+    absolute difference between the two shares of rows at or below a value (the two-sample
+    Kolmogorov-Smirnov distance); the gaps are each group's share of rows that hold ``gap``.
+    All values are compared, none are binned: rows collapse to counts per column and value, and
+    running totals over these are cut into slices, so no column is sorted in one task. Nulls are
+    left out. A share of an empty group is null, and so is the distance then.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature_name"), F.col(c).cast("double").alias("value")) for c in columns]))
+    long = df.select(_as_col(first).alias("_first"), cells.alias("c")).select("_first", "c.*").filter("value IS NOT NULL")
+    of_first, of_other = F.col("_first").cast("long"), (~F.col("_first")).cast("long")
+    counts = long.groupBy("feature_name", "value").agg(F.sum(of_first).alias("n"), F.sum(of_other).alias("m"))
+    counts = materialize(df.sparkSession, counts, "value-counts")
+    is_gap = (F.col("value") == gap).cast("long")
+    sizes = counts.groupBy("feature_name").agg(
+        *[F.sum(c).alias(f"all_{c}") for c in ("n", "m")], *[F.sum(F.col(c) * is_gap).alias(f"gap_{c}") for c in ("n", "m")]
+    )
+    # Both shares end at 1, so the totals before each value show every difference.
+    below = prior_totals(counts, ["feature_name"], "value", {"n": F.col("n"), "m": F.col("m")}).join(sizes, "feature_name")
+    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+    found = below.groupBy("feature_name").agg(
+        F.max(F.abs(share("n", "all_n") - share("m", "all_m"))).alias("distance"),
+        F.first(share("gap_n", "all_n")).alias("first_gaps"),
+        F.first(share("gap_m", "all_m")).alias("other_gaps"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "feature_name string")
+    return names.join(found, "feature_name", "left")

@@ -281,14 +281,11 @@ def model_report(spark: SparkSession, data_dir: str, encode_on: str = "all", cut
     run = fitted_run(spark, data_dir, encode_on, cutoff)
     scored = run.scored().filter(F.col("split").isin(FIT, VALIDATION)).withColumn("blend", blend("glm", "gbt"))
     scored = materialize(spark, scored.select("split", "is_click", "gbt", "glm", "blend"), "model_report")
-    long = (
-        scored.filter(F.col("split") == VALIDATION)
-        .select("is_click", F.lit("gbt_validation_auc").alias("metric"), F.col("gbt").alias("score"))
-        .unionByName(scored.filter(F.col("split") == FIT).select("is_click", F.lit("glm_fit_auc").alias("metric"), F.col("glm").alias("score")))
-        .unionByName(scored.filter(F.col("split") == VALIDATION).select("is_click", F.lit("glm_validation_auc").alias("metric"), F.col("glm").alias("score")))
-        .unionByName(scored.filter(F.col("split") == VALIDATION).select("is_click", F.lit("blend_validation_auc").alias("metric"), F.col("blend").alias("score")))
-    )
-    aucs = exact_auc(long, "is_click", "score", ["metric"]).select("metric", F.col("auc").alias("value"))
+    judged = [("gbt_validation_auc", VALIDATION, "gbt"), ("glm_fit_auc", FIT, "glm"), ("glm_validation_auc", VALIDATION, "glm"), ("blend_validation_auc", VALIDATION, "blend")]
+    scores = F.array(*[F.struct(F.lit(m).alias("metric"), F.when(F.col("split") == part, F.col(c)).alias("score")) for m, part, c in judged])
+    long = scored.select("is_click", F.explode(scores).alias("s")).select("is_click", "s.*")  # other splits' scores are null, and not ranked
+    names = spark.createDataFrame([(m,) for m, _, _ in judged], "metric string")
+    aucs = names.join(exact_auc(long, "is_click", "score", ["metric"]), "metric", "left").select("metric", F.col("auc").alias("value"))
     corr = pearson(scored.filter(F.col("split") == VALIDATION), "glm", "gbt").select(
         F.lit("score_correlation").alias("metric"), F.col("pearson").alias("value")
     )

@@ -10,11 +10,11 @@ import os
 
 import pytest
 
-from clickwise.plans import encodings, engagement, history, impressions, models, scores
+from clickwise.plans import encodings, engagement, history, impressions, models, monitoring, scores
 from data_folders import data_root
 from oracle import assert_matches
 
-MODULES = [history, impressions, engagement, encodings, scores, models]
+MODULES = [history, impressions, engagement, encodings, scores, models, monitoring]
 
 
 def _pairs():

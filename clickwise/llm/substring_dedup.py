@@ -75,9 +75,7 @@ def _short_windows(short: int, size: int):
             first, many = _first_in_batch(keys, own)
             # Later copies within the batch are known to repeat; they need not meet others.
             keys = np.where(first, keys, words.mix(own.astype(np.uint64) + (at.astype(np.uint64) << np.uint64(40))))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(own), pa.array(at.astype(np.int32)), pa.array(many)], ["key", "id", "at", "known"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(own), pa.array(at * 2 + many)], ["key", "id", "place"])
 
     return find
 
@@ -93,7 +91,8 @@ def _wanted_windows(short: int, size: int):
                 repeated = np.zeros(len(at), bool)
                 own = spots.slice(part.lo, part.hi - part.lo)
                 counts = np.diff(own.offsets.to_numpy())
-                repeated[own.flatten().to_numpy() + np.repeat(found.first[:-1], counts)] = True
+                spot = own.flatten().to_numpy() + np.repeat(found.first[:-1], counts)
+                repeated[spot[spot < np.repeat(found.first[1:], counts)]] = True  # another text of the same id may be longer
                 hashes, _ = words.windows(found.hashes, found.first, size)
                 chosen = np.flatnonzero(begins & repeated[at])
                 text = np.searchsorted(found.first, chosen, "right") - 1
@@ -108,16 +107,9 @@ def _wanted_windows(short: int, size: int):
             stop = np.r_[cut[1:], len(known_at)].astype(int)[: len(cut)] - 1
             run_ids, begin, end = known_ids[cut], known_at[cut], known_at[stop] + size
             salt = words.mix(run_ids.astype(np.uint64) + (begin.astype(np.uint64) << np.uint64(40)))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([keys[first], salt]).view(np.int64)),
-                    pa.array(np.concatenate([own[first], run_ids])),
-                    pa.array(np.concatenate([at[first], begin]).astype(np.int32)),
-                    pa.array(np.concatenate([at[first] + size, end]).astype(np.int32)),
-                    pa.array(np.r_[np.zeros(first.sum(), bool), np.ones(len(cut), bool)]),
-                ],
-                ["key", "id", "at", "until", "known"],
-            )
+            place = np.concatenate([(at[first] << 32) + (at[first] + size) * 2, (begin << 32) + end * 2 + 1])
+            columns = [np.concatenate([keys[first], salt]).view(np.int64), np.concatenate([own[first], run_ids]), place]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "place"])
 
     return find
 
@@ -178,13 +170,14 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, digest: bool = F
     rows = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     texts = rows.groupBy("id").agg(F.min("text").alias("text"))
     same = Window.partitionBy("key")
-    found = rows.mapInArrow(_short_windows(short, min_words), "key long, id long, at int, known boolean")
-    found = found.withColumn("other", F.min("id").over(same) != F.max("id").over(same)).filter("known or other")
-    spots = found.groupBy("id").agg(F.collect_list("at").alias("spots"))
+    # Rows are many and short: where a window stands and whether it is known to repeat share one number.
+    found = rows.mapInArrow(_short_windows(short, min_words), "key long, id long, place long")
+    found = found.withColumn("other", F.min("id").over(same) != F.max("id").over(same)).filter("other or place % 2 = 1")
+    spots = found.groupBy("id").agg(F.collect_list(F.expr("int(place div 2)")).alias("spots"))
     found = texts.join(spots, "id").select("id", "text", "spots")
-    found = found.mapInArrow(_wanted_windows(short, min_words), "key long, id long, at int, until int, known boolean")
-    found = found.withColumn("least", F.min("id").over(same)).filter("known or id > least")
-    spans = found.groupBy("id").agg(F.collect_list("at").alias("begin"), F.collect_list("until").alias("end"))
+    found = found.mapInArrow(_wanted_windows(short, min_words), "key long, id long, place long")
+    found = found.withColumn("least", F.min("id").over(same)).filter("id > least or place % 2 = 1")
+    spans = found.groupBy("id").agg(*[F.collect_list(F.expr(e)).alias(n) for n, e in (("begin", "int(place >> 32)"), ("end", "int((place & 4294967295L) >> 1)"))])
     none = F.array().cast("array<int>")
     marked = texts.join(spans, "id", "left").select("id", "text", F.coalesce("begin", none).alias("begin"), F.coalesce("end", none).alias("end"))
     out = marked.mapInArrow(_rewrite(not digest), "id long, n_words long, n_removed long, kept string")

@@ -85,14 +85,15 @@ def _piece_encoder(path: str) -> PieceEncoder:
 
 def _encode(path: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, encoder = load_tokenizer(path), _piece_encoder(path)
+        kind, encoder = _id_type(path), _piece_encoder(path)
         for batch in batches:
-            out = []
+            out = [pa.array([], pa.binary())]
             for _, pieces, first in encoder.slices(batch.column(1)):
-                ids, ends = encoder.ids_of(pieces), np.r_[0, np.cumsum(encoder.counts[pieces])][first]
-                out += [np.r_[ids[a:b], np.uint32(end_id)] for a, b in zip(ends[:-1], ends[1:])]
-            kind = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.astype(kind).tobytes() for x in out], pa.binary())], ["id", "ids"])
+                ids, ends = encoder.ids_of(pieces).astype(kind), np.r_[0, np.cumsum(encoder.counts[pieces])][first]
+                flat = np.insert(ids, ends[1:], end_id)
+                bounds = ((ends + np.arange(len(ends))) * flat.itemsize).astype(np.int32)
+                out.append(pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(flat)]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.concat_arrays(out)], ["id", "ids"])
 
     return run
 

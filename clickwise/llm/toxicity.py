@@ -21,6 +21,7 @@ from clickwise.llm.recurrent import Params, backward, forward, new_params
 from clickwise.llm.tables import read_text_table, size_in_bytes, text_or_empty
 
 
+TEXTS_AT_ONCE = 200  # whose words are counted together, to bound memory
 #: ASCII characters other than letters and digits end a word.
 _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -129,14 +130,17 @@ def _association(found: WordWindows, toxic: np.ndarray, params: ToxicityParams)
     Buckets of too few texts get 0: they would only name single documents.
     """
     buckets, n_words = params.buckets, len(found.first) - 1
-    pairs = np.unique((found.text[:, None] * (n_words + 1) + found.windows).ravel())
-    seen = np.stack(np.divmod(pairs, n_words + 1))
-    seen = seen[:, seen[1] < n_words]
-    counts = np.diff(found.first)[seen[1]]
-    step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    bucket = found.features[np.repeat(found.first[seen[1]], counts) + step]
-    text, bucket = np.divmod(np.unique(np.repeat(seen[0], counts) * buckets + bucket), buckets)
-    with_it = [np.bincount(bucket[toxic[text] == t], minlength=buckets) for t in (True, False)]
+    with_it = np.zeros((2, buckets))
+    for lo in range(0, len(toxic), TEXTS_AT_ONCE):
+        a, b = np.searchsorted(found.text, [lo, lo + TEXTS_AT_ONCE])
+        pairs = np.unique((found.text[a:b, None] * (n_words + 1) + found.windows[a:b]).ravel())
+        seen = np.stack(np.divmod(pairs, n_words + 1))
+        seen = seen[:, seen[1] < n_words]
+        counts = np.diff(found.first)[seen[1]]
+        step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        bucket = found.features[np.repeat(found.first[seen[1]], counts) + step]
+        text, bucket = np.divmod(np.unique(np.repeat(seen[0], counts) * buckets + bucket), buckets)
+        with_it += [np.bincount(bucket[toxic[text] == t], minlength=buckets) for t in (True, False)]
     n, either = (toxic.sum(), (~toxic).sum()), with_it[0] + with_it[1]
     spread = np.sqrt((either + 1) / len(toxic) * (1 / n[0] + 1 / n[1]))
     return np.where(either >= params.least_docs, (with_it[0] / n[0] - with_it[1] / n[1]) / spread, 0)

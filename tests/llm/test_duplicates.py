@@ -87,3 +87,11 @@ def test_remove_repeats(docs, texts, size):
 def test_empty_tables(spark, no_docs):
     assert near_duplicates(spark, no_docs).count() == 0
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_remove_repeats_keeps_the_smallest_text_of_an_id(spark):
+    draw = random.Random(9)
+    long, short = prose(draw, 80), "A " + prose(draw, 20)
+    rows = [(1, long), (2, long), (2, short), (3, long)]
+    got = {r.doc_id: (r.n_words, r.n_removed) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (80, 0), 2: (21, 0), 3: (80, 80)}

@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before it kept, and each result is a written
 table, so a lost executor costs one stage's work at most.
+
+Documents need the columns ``doc_id`` and ``text``; other columns pass through all but the last
+stage as they are. Null and empty texts pass every stage, as texts without words are neither
+toxic nor copies. The second stage leaves out rows without an id; rows that repeat an id
+with the same text are treated alike and all stay.
 """
 
 from __future__ import annotations
@@ -34,8 +39,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     Untouched texts stay as they are. Documents of which nothing is left go.
     """
     kept = substring_dedup.remove_repeats(docs).filter("n_removed > 0").select("doc_id", F.col("kept").alias("_left"))
-    out = docs.join(kept, "doc_id", "left").filter("_left is null or _left <> ''").withColumn("text", F.coalesce("_left", "text"))
-    return out.withColumn("n_chars", F.char_length("text").cast(dict(docs.dtypes)["n_chars"])).select(docs.columns)
+    text = F.coalesce(kept["_left"], docs["text"])
+    new = {"text": text, "n_chars": F.char_length(text).cast(dict(docs.dtypes).get("n_chars", "int"))}
+    left = docs.join(kept, "doc_id", "left").filter(kept["_left"].isNull() | (kept["_left"] != ""))
+    return left.select(*[new.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -173,11 +173,15 @@ def glm_fit(spark: SparkSession, data_dir: str, encode_on: str = "all", cutoff:
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, z_value double, p_value double")
 
 
-def glm_model_statistics(spark: SparkSession, data_dir: str, encode_on: str = "all", cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Deviances, degrees of freedom and AIC of the logistic model on all its columns."""
+def glm_full_statistics(spark: SparkSession, data_dir: str, encode_on: str = "all", cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Deviances, degrees of freedom and AIC of the logistic model on all its columns.
+
+    ``terms`` counts the coefficients that can be estimated, the intercept among them.
+    """
     run = fitted_run(spark, data_dir, encode_on, cutoff, trees=False)
-    schema = "sessions long, null_deviance double, residual_deviance double, df_null long, df_residual long, aic double"
-    return _one_row(spark, schema, mdl.glm_statistics(run.glm))
+    schema = "sessions long, terms int, null_deviance double, residual_deviance double, df_null long, df_residual long, aic double"
+    sessions, *rest = mdl.glm_statistics(run.glm)
+    return _one_row(spark, schema, (sessions, len(run.glm_used) + 1, *rest))
 
 
 def glm_score(spark: SparkSession, data_dir: str, encode_on: str = "all", cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around; ``recommended_conf`` returns them so a
@@ -52,3 +55,12 @@ def materialize(spark: SparkSession, df, job: str):
     path = os.path.join(run_dir(spark, job), "table")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: list, at_once: int) -> list:
+    """``work(item)`` for every item, in order; up to ``at_once`` submit their Spark jobs at a time.
+
+    Model fits are long rows of small jobs, which leave most of a cluster idle on their own.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(work), items))

@@ -1,8 +1,8 @@
 """Click-rate (target) encodings, user exposure counts and one-hot encodings.
 
 Each learner has a fit half that returns a small lookup table and an apply
-half that joins it back. Lookups are keyed by categorical codes; they are
-broadcast only after their row count is checked (see ``joins.lookup_join``).
+half that joins it back. Lookups are keyed by categorical codes; Spark broadcasts
+them where it measures a small side.
 """
 
 from __future__ import annotations

@@ -156,8 +156,8 @@ def fit_feature_state(
 def apply_feature_state(impressions: DataFrame, state: FeatureState, keep: tuple[str, ...] = ()) -> DataFrame:
     """Dense features of clean impressions from a fitted state; gaps become -111.
 
-    Each impression is joined once on the pair and once on the user; the
-    click-rate lookups are broadcast after a size check.
+    Each impression is joined once on the pair and once on the user, then with each
+    click-rate lookup.
     """
     prepared = prepared_impressions(impressions)
     joined = bh.attach_pair_history(prepared, state.pairs)

@@ -12,11 +12,13 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,8 @@ READ_BYTES = 1 << 22
 #: Bytes unpacked at a time, so that what follows a record is copied once and not for each.
 READ_STEP = 1 << 14
 LISTING = "path string, offset long, length long"
+#: What may stand neither in a header line nor in the key of an index line.
+NOT_IN_URI = re.compile(r"[\s\x00-\x1f\x7f]")
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -41,12 +45,15 @@ def base32_sha1(data: bytes) -> str:
 
 
 def target_uri(url: str | None) -> str:
-    """The URL on one line, or a stand-in where a page has none."""
-    return (url or "urn:no-url").replace("\r", "%0D").replace("\n", "%0A")
+    """The URL without white space or control characters, or a stand-in where a page has none."""
+    return NOT_IN_URI.sub(lambda found: quote(found[0]), url or "urn:no-url")
 
 
 def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One WARC record. A revisit keeps the HTTP header, which tells the payload's length."""
+    """One WARC record. A revisit keeps the HTTP header, which tells the payload's length.
+
+    A URL that cannot stand in a header as it is, or a missing one, is also kept as JSON.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     lines = [
@@ -61,6 +68,8 @@ def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int |
     ]
     if refers_to is not None:
         lines[4:4] = [f"WARC-Refers-To: <urn:page:{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+    if target_uri(url) != url or url == target_uri(None):
+        lines.append(f"Page-URL: {json.dumps(url)}")
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -77,7 +86,7 @@ def parse_record(data: bytes) -> dict:
     whole = head["warc-type"] == "response"
     return {
         "page_id": page(head["warc-record-id"]),
-        "url": None if head["warc-target-uri"] == "urn:no-url" else head["warc-target-uri"],
+        "url": json.loads(head["page-url"]) if "page-url" in head else head["warc-target-uri"],
         "record_type": head["warc-type"],
         "refers_to": None if whole else page(head["warc-refers-to"]),
         "payload_bytes": len(payload) if whole else int(http["content-length"]),
@@ -110,7 +119,7 @@ def write_archives(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Write a record for every row of ``pages(page_id, url, html)``; returns the packages' ``path``.
 
     Of pages with the same payload, the one with the largest id holds it and the others
-    are revisits of that one. A null page is an empty payload. Repeated rows are each written;
+    are revisits of that one. A null page is an empty payload; any URL, null and empty too, is read back as it was. Repeated rows are each written;
     rows without an id are left out, and other columns are ignored.
     """
     pages = pages.filter(F.col("page_id").isNotNull()).select(F.col("page_id").cast("long").alias("page_id"), "url", text_or_empty("html").alias("html"))
@@ -173,7 +182,7 @@ def _list(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with open_file(path) as file:
                 members = read_directory(file)
                 lines = file.read_at(members[INDEX].size, members[INDEX].start).decode().split("\n")
-            places = [json.loads(line[line.index(" {") + 1 :]) for line in lines if line]
+            places = [json.loads(line.split(" ", 2)[2]) for line in lines if line]
             spans: list[list[int]] = []
             for place in places:
                 start = members[place["filename"]].start + place["offset"]

@@ -28,6 +28,14 @@ def test_archives(spark):
     assert read_archives(write_archives(spark, frame.limit(0))).count() == 0
 
 
+def test_any_url_is_read_back(spark):
+    # Made-up URLs, most of them broken.
+    urls = [None, "", " ", "urn:no-url", "http://a.example/ü?q=%20%0A", "http://b.example/x {\"a\": 1}", "a\r\nWARC-Type: revisit\r\n\r\n", "\tb\x00\x85\u2028 ", "c:" * 5000]
+    frame = spark.createDataFrame([(i, url, "same") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    got = {r.page_id: r.url for r in read_archives(write_archives(spark, frame)).collect()}
+    assert got == dict(enumerate(urls))
+
+
 def test_directory_with_large_sizes_and_comment():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:

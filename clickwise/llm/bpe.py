@@ -1,33 +1,38 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Most text falls into short pieces that are encoded on their own. A long stretch
-without a place to cut, such as thousands of letters in a row, is encoded as a tree: its
-parts are encoded side by side, then neighbours are joined. At each join a window around
-the seam is encoded anew and grows until its first id is one that the left side has
-there and its last id one that the right side has. As BPE ids are right exactly when
-every two neighbours are, the joined ids are those of the whole stretch.
+Long texts are encoded as a tree: halved until the parts are short, wherever the middle
+falls, even within a word. The parts are encoded side by side, each distinct piece of them
+once, then neighbours are joined. At each join a window around the seam is encoded anew. It
+grows until it begins and ends at white space and with ids that the sides have there too.
+
+A long stretch without white space, such as thousands of letters in a row, makes such a
+window long. It is a tree of its own, whose joins compare single ids: as BPE ids
+are right exactly when every two neighbours are, the joined ids are those of the stretch.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickwise.llm.pieces import PieceEncoder
+from clickwise.llm.pieces import SLICE_BYTES, PieceEncoder, piece_starts
 from clickwise.llm.tables import read_text_table, text_or_empty
+from clickwise.llm.words import TextSlice, text_slices
 
 #: How a byte-level tokenizer splits text before merging bytes.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Stretches of more characters are encoded in parts of this size.
-PART_CHARS = 2048
+#: Texts of more bytes are halved until no part has more; so are stretches of more characters.
+PART_SIZE = 2048
 
 
 def default_tokenizer(name: str) -> str:
@@ -55,7 +60,7 @@ def byte_values() -> dict[str, int]:
 class TreeEncoder:
     """Encodes long stretches that the splitting rule leaves whole, part by part."""
 
-    def __init__(self, tokenizer: Tokenizer, part_chars: int = PART_CHARS):
+    def __init__(self, tokenizer: Tokenizer, part_chars: int = PART_SIZE):
         self.tokenizer, self.part_chars = tokenizer, part_chars
         self.values = byte_values()
 
@@ -105,6 +110,110 @@ class TreeEncoder:
         return out
 
 
+def seams(part: TextSlice, part_size: int) -> np.ndarray:
+    """Byte offsets at which texts are halved, and halved again, until no part exceeds ``part_size``."""
+    sizes = np.diff(part.bounds)
+    found = [np.zeros(0, np.int64)]
+    for text in np.flatnonzero(sizes > part_size):
+        parts = 1 << int(np.ceil(np.log2(sizes[text] / part_size)))
+        found.append(part.bounds[text] + np.arange(1, parts) * sizes[text] // parts)
+    at = np.concatenate(found)
+    for _ in range(3):  # on to the first byte of a character
+        at = at + (part.data[np.minimum(at, len(part.data) - 1)] & 0xC0 == 0x80)
+    return np.setdiff1d(at, part.bounds)
+
+
+class HalvesEncoder(PieceEncoder):
+    """Encodes the pieces of texts, long texts as a tree of halves.
+
+    A join puts one new piece, the window's text, in the place of the pieces around the seam.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, learned=None, part_size: int = PART_SIZE):
+        self.texts: list[str] = []
+        self.part_size, self.told = part_size, learned
+        super().__init__(tokenizer, TreeEncoder(tokenizer, part_size).encode, self._remember)
+
+    def _remember(self, new: list[str], ids: list[list[int]], anew: bool) -> None:
+        if anew:
+            self.texts.clear()
+        self.texts += new
+        if self.told:
+            self.told(new, ids, anew)
+
+    def _look_up(self, texts: list[str]) -> list[int]:
+        new = [t for t in dict.fromkeys(texts) if t not in self.index]
+        if new:
+            self._learn(new)
+        return [self.index[t] for t in texts]
+
+    def _ids(self, piece: int) -> np.ndarray:
+        return self.flat[self.starts[piece] : self.starts[piece] + self.counts[piece]]
+
+    def _agree(self, window: int, left: int | None, right: int | None) -> bool:
+        """Whether the window's ids begin with those of ``left`` and end with those of ``right``."""
+        ids = self._ids(window)
+        begins = left is None or np.array_equal(ids[: self.counts[left]], self._ids(left))
+        return begins and (right is None or np.array_equal(ids[len(ids) - self.counts[right] :], self._ids(right)))
+
+    def _join(self, pairs: list[tuple[list[int], list[int]]]) -> list[list[int]]:
+        """Each pair of neighbouring parts as one; the windows of all pairs are encoded together."""
+        joined: list[list[int]] = [[] for _ in pairs]
+        spaced = lambda piece: self.texts[piece][0] in " \t\n\r"
+        open_pairs, width = list(range(len(pairs))), 2
+        while open_pairs:
+            spans, windows = [], []
+            for k in open_pairs:
+                left, right = pairs[k]
+                a, b = min(width, len(left)), min(width, len(right))
+                while a < len(left) and not spaced(left[-a]):
+                    a += 1
+                while b < len(right) and not spaced(right[b]):
+                    b += 1
+                spans.append((k, a, b))
+                windows.append("".join([self.texts[i] for i in left[len(left) - a :] + right[:b]]))
+            open_pairs = []
+            for (k, a, b), window in zip(spans, self._look_up(windows)):
+                left, right = pairs[k]
+                if self._agree(window, left[-a] if a < len(left) else None, right[b - 1] if b < len(right) else None):
+                    joined[k] = [*left[: len(left) - a], window, *right[b:]]
+                else:
+                    open_pairs.append(k)
+            width *= 2
+        return joined
+
+    def _join_all(self, trees: list[list[list[int]]]) -> list[list[int]]:
+        """The pieces of each text from those of its parts, level by level."""
+        while any(len(parts) > 1 for parts in trees):
+            pairs = [(parts[k], parts[k + 1]) for parts in trees for k in range(0, len(parts) - 1, 2)]
+            joined = iter(self._join(pairs))
+            trees = [[next(joined) if k + 1 < len(parts) else parts[k] for k in range(0, len(parts), 2)] for parts in trees]
+        return [parts[0] for parts in trees]
+
+    def encode_column(self, column: pa.Array) -> Iterator[list[int]]:
+        """The pieces of each text of a column, good until the next text is asked for."""
+        for part in text_slices(column, SLICE_BYTES):
+            cuts = seams(part, self.part_size)
+            starts = np.union1d(piece_starts(part, self.whole), cuts)
+            offsets = np.r_[starts, len(part.data)].astype(np.int64)
+            pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(part.data)).dictionary_encode()
+            distinct = pieces.dictionary.to_pylist()
+            if len(self.index) + len(distinct) > self.cached:
+                self._clear()
+            spots = np.array(self._look_up(distinct), np.int64)[pieces.indices.to_numpy()].tolist()
+            first, own = np.searchsorted(starts, part.bounds).tolist(), np.searchsorted(starts, cuts).tolist()
+            texts = [spots[a:b] for a, b in zip(first, first[1:])]
+            halved = np.unique(np.searchsorted(part.bounds, cuts, "right") - 1).tolist()
+            trees = []
+            for text in halved:
+                a, b = first[text], first[text + 1]
+                inner = own[bisect_right(own, a) : bisect_left(own, b)]
+                trees.append([spots[i:j] for i, j in zip([a, *inner], [*inner, b])])
+            for text, whole in zip(halved, self._join_all(trees)):
+                texts[text] = whole
+            yield from texts
+
+
 def _round_trip(path: str, with_ids: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(path)
@@ -118,17 +227,16 @@ def _round_trip(path: str, with_ids: bool):
             written.extend(",".join(map(str, x)).encode() for x in ids)
             decoded.extend(t.encode() for t in tokenizer.decode_batch(ids, skip_special_tokens=False))
 
-        encoder = PieceEncoder(tokenizer, TreeEncoder(tokenizer).encode, learned)
+        encoder = HalvesEncoder(tokenizer, learned)
         for batch in batches:
             counts, digests, texts, ids = [], [], [], []
-            for part, pieces, first in encoder.slices(batch.column(1)):
-                lengths, own = encoder.counts[pieces], pieces.tolist()
-                for a, b in zip(first[:-1], first[1:]):
-                    counts.append(int(lengths[a:b].sum()))
-                    digests.append(hashlib.sha256(b",".join([written[i] for i in own[a:b]])).hexdigest())
-                    texts.append(hashlib.sha256(b"".join([decoded[i] for i in own[a:b]])).hexdigest())
-                    if with_ids:
-                        ids.append(encoder.ids_of(pieces[a:b]))
+            for pieces in encoder.encode_column(batch.column(1)):
+                own = np.array(pieces, np.int64)
+                counts.append(int(encoder.counts[own].sum()))
+                digests.append(hashlib.sha256(b",".join([written[i] for i in pieces])).hexdigest())
+                texts.append(hashlib.sha256(b"".join([decoded[i] for i in pieces])).hexdigest())
+                if with_ids:
+                    ids.append(encoder.ids_of(own))
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string())]
             names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"]
             if with_ids:

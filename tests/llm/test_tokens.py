@@ -7,10 +7,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from clickwise.llm.bpe import TreeEncoder, default_tokenizer, encode_texts
+from clickwise.llm.bpe import HalvesEncoder, TreeEncoder, default_tokenizer, encode_texts
 from clickwise.llm.huffman import HuffmanCode, code_lengths
 from clickwise.llm.token_files import WordBatchEncoder, read_token_files, write_token_files
 
@@ -36,6 +37,18 @@ def test_long_stretches_are_joined_exactly():
     assert TreeEncoder(tokenizer, part_chars=16).encode(texts) == want
 
 
+@pytest.mark.parametrize("part_size", [3, 16, 100])
+def test_halves_are_joined_exactly(texts, part_size):
+    tokenizer, draw = library("byte_bpe_50k.json"), random.Random(4)
+    bits = [" ", "  ", "\n", "\t ", "'s", "'", "ll", "word", "Ünï", "中文", "12", "?!", "\xa0", "\u3000", "\u200b", "🙂", "<|endoftext|>", "<|endo", "|>"]
+    mixed = ["".join(draw.choices(bits, k=n)) for n in (2, 9, 40, 90) for _ in range(60)]
+    mixed += [("some words, and it's <|endoftext|> more " * 9)[k:] for k in range(40)]
+    mixed += [t[:3000] for t in texts.values() if t]
+    encoder = HalvesEncoder(tokenizer, part_size=part_size)
+    got = [encoder.ids_of(np.array(p, np.int64)).tolist() for p in encoder.encode_column(pa.array(["", *mixed, None]))]
+    assert got == [[], *(e.ids for e in tokenizer.encode_batch(mixed, add_special_tokens=False)), []]
+
+
 def test_token_files(spark, docs, texts, no_docs):
     tokenizer, path, start = library("word_bpe_49k.json"), default_tokenizer("word_bpe_49k.json"), 0
     got = sorted(read_token_files(write_token_files(spark, docs, path)).collect())

@@ -142,9 +142,9 @@ class HalvesEncoder(PieceEncoder):
             self.told(new, ids, anew)
 
     def _look_up(self, texts: list[str]) -> list[int]:
-        new = [t for t in dict.fromkeys(texts) if t not in self.index]
+        new = [t for t in texts if t not in self.index]
         if new:
-            self._learn(new)
+            self._learn(list(dict.fromkeys(new)))
         return [self.index[t] for t in texts]
 
     def _ids(self, piece: int) -> np.ndarray:
@@ -194,10 +194,13 @@ class HalvesEncoder(PieceEncoder):
         """The pieces of each text of a column, good until the next text is asked for."""
         for part in text_slices(column, SLICE_BYTES):
             cuts = seams(part, self.part_size)
-            starts = np.union1d(piece_starts(part, self.whole), cuts)
+            starts = piece_starts(part, self.whole)
+            before = np.searchsorted(starts, cuts)
+            amid = np.r_[starts, -1][before] != cuts  # seams at which no piece begins anyway
+            starts = np.insert(starts, before[amid], cuts[amid])
             offsets = np.r_[starts, len(part.data)].astype(np.int64)
             pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(part.data)).dictionary_encode()
-            distinct = pieces.dictionary.to_pylist()
+            distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
             if len(self.index) + len(distinct) > self.cached:
                 self._clear()
             spots = np.array(self._look_up(distinct), np.int64)[pieces.indices.to_numpy()].tolist()

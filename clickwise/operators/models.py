@@ -14,11 +14,19 @@ import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+)
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.operators.metrics import exact_auc
+from clickwise.session import materialize
+
 FEATURES = "features"
 
 
@@ -110,6 +118,55 @@ def early_stopping_rounds(aucs: list[float | None], patience: int = 5) -> tuple[
     return trained, best_round
 
 
+@dataclass(frozen=True)
+class BoostedRounds:
+    """Trees of the rounds trained, the watched AUC after each, and the round to keep (from 1)."""
+
+    trees: list[DecisionTreeRegressionModel]
+    aucs: list[float | None]
+    best: int
+
+
+def boost_until_stale(
+    rows: DataFrame,
+    fit: Column,
+    watched: Column,
+    label: str = "is_click",
+    settings: TreeSettings = TreeSettings(),
+    patience: int = 5,
+) -> BoostedRounds:
+    """Boost trees round by round, and stop in the round that makes ``patience`` in a row without a better AUC.
+
+    Each round fits one tree to the slope of the logistic loss at the rows' margins, as
+    ``fit_gbt`` does for all rounds at once, and adds it to them. ``fit`` and ``watched`` say which
+    of ``rows`` train the trees and which the exact AUC is taken on. Training cannot end sooner
+    than ``patience`` rounds after the best so far, so the AUCs of the rounds up to there are
+    taken together. Margins are written then, so a lost executor repeats few trees.
+    An AUC is null when ``watched`` lacks a class; it is never better than another.
+    """
+    none = F.array().cast("array<double>")
+    scored = rows.select(FEATURES, F.col(label).cast("double").alias("_y"), fit.alias("_fit"), watched.alias("_watched"), F.lit(0.0).alias("_margin"), none.alias("_margins"))
+    side = 2 * F.col("_y") - 1
+    slope = 4 * side / (1 + F.exp(2 * side * F.col("_margin")))
+    trees, aucs, best = [], [], 1
+    while len(trees) < min(settings.rounds, best + patience):
+        while len(trees) < min(settings.rounds, best + patience):
+            target, weight = (slope, settings.learning_rate) if trees else (side, 1.0)
+            tree = DecisionTreeRegressor(
+                featuresCol=FEATURES, labelCol="_target", predictionCol="_step", maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=settings.seed
+            ).fit(scored.filter("_fit").select(FEATURES, target.alias("_target")))
+            trees.append(tree)
+            scored = tree.transform(scored).withColumn("_margin", F.col("_margin") + weight * F.col("_step")).drop("_step")
+            scored = scored.withColumn("_margins", F.array_append("_margins", F.col("_margin")))
+        scored = materialize(rows.sparkSession, scored, "boosting")
+        by_round = scored.filter("_watched").select("_y", F.posexplode("_margins").alias("_round", "_score"))
+        found = {r["_round"]: r["auc"] for r in exact_auc(by_round, "_y", "_score", ["_round"]).collect()}
+        aucs += [found.get(k) for k in range(len(trees) - len(aucs))]
+        best = max(1, early_stopping_rounds(aucs, patience)[1])
+        scored = scored.withColumn("_margins", none)
+    return BoostedRounds(trees, aucs, best)
+
+
 def constant_columns(df: DataFrame, cols: list[str]) -> list[str]:
     """Columns with one value (or none) on ``df``; two aggregates per column."""
     row = df.agg(*[F.min(c).alias(f"mn{i}") for i, c in enumerate(cols)], *[F.max(c).alias(f"mx{i}") for i, c in enumerate(cols)]).first()

@@ -149,20 +149,15 @@ def gbt_score(spark: SparkSession, data_dir: str, encode_on: str = "all", cutoff
 
 
 def gbt_early_stopping(spark: SparkSession, data_dir: str, monitored: str = FIT, patience: int = 5) -> DataFrame:
-    """Per boosting round: exact AUC on the monitored split, and the round kept.
+    """Per boosting round trained: exact AUC on the monitored split, and the round kept.
 
-    All rounds' AUCs come from one grouped exact-AUC job over per-round margins;
-    the stopping rule is then applied to the (at most 100) values.
+    Training ends in the round that is the last of ``patience`` in a row without a better AUC.
     """
     if monitored not in (FIT, VALIDATION):
         raise ValueError("monitored must be 'fit' or 'validation'")
-    run = fitted_run(spark, data_dir, logistic=False)
-    watched = run.rows.filter(F.col("split") == monitored)
-    margins = mdl.gbt_round_margins(run.gbt, watched, ["is_click"])
-    per_round = {r["round"]: r["auc"] for r in exact_auc(margins, "is_click", "margin", ["round"]).collect()}
-    aucs = [per_round.get(k) for k in range(1, run.gbt.getNumTrees + 1)]
-    trained, best = mdl.early_stopping_rounds(aucs, patience)
-    rows = [(k, aucs[k - 1], k == best) for k in range(1, trained + 1)]
+    split = F.col("split")
+    run = mdl.boost_until_stale(prepare_run(spark, data_dir).rows, split == FIT, split == monitored, patience=patience)
+    rows = [(k, auc, k == run.best) for k, auc in enumerate(run.aucs, start=1)]
     return spark.createDataFrame(rows, "round int, monitored_auc double, is_best boolean")
 
 

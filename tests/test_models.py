@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickwise.operators import models as mdl
+from clickwise.operators.metrics import exact_auc
 
 
 def _twenty_rows(spark):
@@ -69,6 +71,37 @@ def test_small_tree_fit_scores_in_unit_interval(spark):
     assert margins.count() == 200 * model.getNumTrees
 
 
+def _noisy_clicks(spark):
+    # Invented: clicks follow a and b in part; every fourth row is held back.
+    draw = random.Random(8)
+    rows = []
+    for i in range(400):
+        a, b = draw.randint(0, 9), draw.random()
+        rows.append((i, float(a), b, int(a / 9 + b + draw.gauss(0, 0.6) > 1)))
+    return mdl.assemble(spark.createDataFrame(rows, "i int, a double, b double, is_click int"), ["a", "b"])
+
+
+def test_boosting_by_rounds_gives_the_trees_of_one_fit(spark):
+    df, settings = _noisy_clicks(spark), mdl.TreeSettings(rounds=7, max_depth=3)
+    run = mdl.boost_until_stale(df, F.lit(True), F.lit(True), settings=settings, patience=3)
+    margins = mdl.gbt_round_margins(mdl.fit_gbt(df, settings=settings), df, ["is_click"])
+    want = {r["round"]: r["auc"] for r in exact_auc(margins, "is_click", "margin", ["round"]).collect()}
+    assert run.aucs == pytest.approx([want[k] for k in range(1, 8)], abs=1e-9)
+
+
+def test_boosting_stops_in_the_round_where_patience_ends(spark):
+    held_back = F.col("i") % 4 == 0
+    run = mdl.boost_until_stale(_noisy_clicks(spark), ~held_back, held_back, settings=mdl.TreeSettings(rounds=60), patience=3)
+    assert len(run.trees) == len(run.aucs) < 60
+    assert (len(run.aucs), run.best) == mdl.early_stopping_rounds([*run.aucs, 1.0], 3)
+    assert len(run.aucs) == run.best + 3 and run.aucs[run.best - 1] == max(run.aucs)
+
+
+def test_boosting_without_clicks_to_watch(spark):
+    run = mdl.boost_until_stale(_noisy_clicks(spark), F.lit(True), F.lit(False), patience=2)
+    assert run.best == 1 and set(run.aucs) == {None} and len(run.aucs) == 3
+
+
 def test_feature_importance_covers_every_tree_column(spark, sf0001):
     from clickwise.plans import models as plans
 

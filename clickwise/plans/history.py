@@ -7,6 +7,7 @@ over the input tables; the tests compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from clickwise.operators import behaviour as bh
 from clickwise.operators.ingest import LOG_KEYS, clean_browse_log, dedup_browse_log
+from clickwise.operators.joins import null_safe_join
+from clickwise.operators.running import prior_totals
 from clickwise.plans.features import history_tables
 from clickwise.plans.sql_parts import CLEAN_LOG_CTE, HISTORY_CTE, clean_sql
 from clickwise.session import run_dir
@@ -138,6 +141,41 @@ USER_ACTIVE_DAYS_SQL = f"""WITH {CLEAN_LOG_CTE}, {HISTORY_CTE}
 SELECT user_id, days_spent_online FROM users"""
 
 
+def browsing_visits(spark: SparkSession, data_dir: str, pause: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Each user's browsing cut into visits, wherever more than ``pause`` passes between two actions.
+
+    Per visit: its first and last time, its actions, views and interests, and how many products
+    it touched, null counting as one. A user's actions without a time are one visit without times.
+    The user's times are walked in slices, so the most active user is spread over many tasks.
+    """
+    log, time = clean_log(spark, data_dir), F.col("date_time")
+    times = prior_totals(log, ["user_id"], "date_time", {}, maxima={"previous": time})
+    begins = F.col("previous").isNull() | (time - F.col("previous") > F.lit(pause))
+    times = times.select("user_id", "date_time", F.when(begins, time).alias("begun"))
+    earlier = prior_totals(times, ["user_id"], "date_time", {}, maxima={"begun_before": F.col("begun")})
+    starts = null_safe_join(times, earlier, ["user_id", "date_time"], "inner")
+    starts = starts.select("user_id", "date_time", F.coalesce("begun", "begun_before").alias("started_at"))
+    count = lambda action: F.count_if(F.col("action") == action)
+    return null_safe_join(log, starts, ["user_id", "date_time"], "left").groupBy("user_id", "started_at").agg(
+        F.max("date_time").alias("ended_at"),
+        F.count("*").alias("actions"),
+        count("view").alias("views"),
+        count("interest").alias("interests"),
+        (F.count_distinct("product") + F.max(F.col("product").isNull().cast("long"))).alias("products"),
+    )
+
+
+BROWSING_VISITS_SQL = f"""WITH {CLEAN_LOG_CTE}, gaps AS (
+  SELECT *, date_time - lag(date_time) OVER (PARTITION BY user_id, date_time IS NULL ORDER BY date_time) AS gap FROM clean_log
+), visits AS (
+  SELECT *, count(*) FILTER (gap IS NULL OR gap > INTERVAL 30 MINUTE)
+            OVER (PARTITION BY user_id, date_time IS NULL ORDER BY date_time) AS visit FROM gaps)
+SELECT user_id, min(date_time) AS started_at, max(date_time) AS ended_at, count(*) AS actions,
+  count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'interest') AS interests,
+  count(DISTINCT product) + max(CAST(product IS NULL AS BIGINT)) AS products
+FROM visits GROUP BY user_id, date_time IS NULL, visit"""
+
+
 def browse_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned action value: rows as delivered, distinct rows and users.
 

@@ -18,13 +18,15 @@ from clickwise.llm.tables import read_text_table, text_or_empty
 SHINGLE_WORDS = 5
 FRACTION = 1 / 4  # enough hashes lie below it in most texts of over 120 words
 LEAST_HASHES = 24
-_SPACE = 1 << 62
+HASH_BYTES = 5  # two different shingles of a pair of long texts hardly ever share a hash of 40 bits
+_SPACE = 1 << 8 * HASH_BYTES
 _THRESHOLD = int(_SPACE * FRACTION)
 
 
 def shingle_hashes(word_hashes: Column) -> Column:
-    """Hashes, from 0 to 2^62, of each five neighbours; of all words if there are fewer."""
-    rolled = F.transform(word_hashes, lambda _, i: F.shiftrightunsigned(F.xxhash64(F.slice(word_hashes, i + 1, SHINGLE_WORDS)), 2))
+    """Hashes of ``HASH_BYTES`` bytes of each five neighbours; of all words if there are fewer."""
+    unused = 64 - 8 * HASH_BYTES
+    rolled = F.transform(word_hashes, lambda _, i: F.shiftrightunsigned(F.xxhash64(F.slice(word_hashes, i + 1, SHINGLE_WORDS)), unused))
     return F.slice(rolled, 1, F.greatest(F.size(word_hashes) - SHINGLE_WORDS + 1, F.lit(1)))
 
 
@@ -69,7 +71,15 @@ def merged(a: Column, b: Column) -> Column:
 
 
 def as_text(fingerprint: Column) -> Column:
-    return F.array_join(F.transform(fingerprint, lambda h: F.lower(F.hex(h))), " ")
+    """The hashes in ascending order, ``HASH_BYTES`` big-endian bytes each, in base64."""
+    digits = F.transform(fingerprint, lambda h: F.lpad(F.hex(h), 2 * HASH_BYTES, "0"))
+    return F.base64(F.unhex(F.array_join(digits, "")))
+
+
+def from_text(text: Column) -> Column:
+    """The fingerprint that :func:`as_text` wrote."""
+    each = F.regexp_extract_all(F.hex(F.unbase64(text)), F.lit(f".{{{2 * HASH_BYTES}}}"), F.lit(0))
+    return F.transform(each, lambda digits: F.conv(digits, 16, 10).cast("long"))
 
 
 def _before(spark: SparkSession, ids: DataFrame) -> DataFrame:

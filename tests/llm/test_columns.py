@@ -51,6 +51,12 @@ def test_threshold_decides_for_ordinary_texts(spark):
     assert min(sizes) > fp.LEAST_HASHES
 
 
+def test_fingerprints_can_be_stored_as_text(spark, docs):
+    marks = fp.with_fingerprint(docs, "text", "mark").withColumn("stored", fp.as_text(F.col("mark")))
+    assert marks.filter(~fp.from_text(F.col("stored")).eqNullSafe(F.col("mark"))).count() == 0
+    assert marks.filter(F.length("stored") > 7 * F.size("mark") + 3).count() == 0
+
+
 def test_merged_fingerprints_and_containment(spark, texts):
     parts = spark.createDataFrame([(texts[99], " ".join(texts[99].split(" ")[:1500]))], "a string, b string").withColumn("both", F.concat_ws(" ", "a", "b"))
     for name in ("a", "b", "both"):

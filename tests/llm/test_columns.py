@@ -52,9 +52,10 @@ def test_threshold_decides_for_ordinary_texts(spark):
 
 
 def test_fingerprints_can_be_stored_as_text(spark, docs):
-    marks = fp.with_fingerprint(docs, "text", "mark").withColumn("stored", fp.as_text(F.col("mark")))
-    assert marks.filter(~fp.from_text(F.col("stored")).eqNullSafe(F.col("mark"))).count() == 0
-    assert marks.filter(F.length("stored") > 7 * F.size("mark") + 3).count() == 0
+    marks = fp.with_fingerprint(docs, "text", "mark").select("mark", fp.as_text(F.col("mark")).alias("stored"))
+    rows = marks.select("mark", "stored", fp.from_text(F.col("stored")).alias("read")).collect()
+    assert [r.read for r in rows] == [r.mark for r in rows]
+    assert all(len(r.stored) <= 7 * len(r.mark) + 3 for r in rows)
 
 
 def test_merged_fingerprints_and_containment(spark, texts):

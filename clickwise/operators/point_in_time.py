@@ -1,4 +1,4 @@
-"""Browsing history of impressions as it stood at a given time.
+"""Browsing before an impression, as it stood at that time, and browsing that followed it.
 
 A user's history at an impression is a set of running totals over the log: rows, days
 and products seen for the first time, and the busiest day so far. Log and impressions
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.timeparts import calendar_day
 from clickwise.operators.behaviour import PAIR_KEYS, action_indicators
-from clickwise.operators.joins import left_join
+from clickwise.operators.joins import left_join, null_safe_join
 from clickwise.operators.running import prior_totals
 from clickwise.session import materialize
 
@@ -92,3 +92,20 @@ def history_before(impressions: DataFrame, log: DataFrame, at: str = "date_time"
             **{c: F.when(known, F.col(c)) for c in totals[:3]},
         }
     ).drop(_TIME, "_old_views", "_old_interests", "peak_views", "peak_interests")
+
+
+def browsing_after(impressions: DataFrame, log: DataFrame) -> DataFrame:
+    """Per impression: what its user did on its product afterwards, before the next ad for it.
+
+    Returns ``session_id, views_after, interests_after, first_action_after``. A log row follows
+    the latest strictly earlier impression of its user and product, of several at one time the one with
+    the largest ID, and so counts once at most. An impression that nothing follows has counts of 0.
+    """
+    moments = action_indicators(log).groupBy(*PAIR_KEYS, F.col("date_time").alias(_TIME))
+    moments = moments.agg(F.sum("viewed").alias("views"), F.sum("interested").alias("interests"))
+    moments = materialize(log.sparkSession, moments, "log-moments")
+    line = _stack([(impressions, "date_time", {"shown": "struct(date_time, session_id)"}), (moments, _TIME, {})], PAIR_KEYS, ["shown"])
+    latest = prior_totals(line, PAIR_KEYS, _TIME, {}, maxima={"shown": F.col("shown")}).filter("shown IS NOT NULL")
+    followed = null_safe_join(moments, latest, [*PAIR_KEYS, _TIME], "inner").groupBy(F.col("shown.session_id").alias("session_id"))
+    followed = followed.agg(F.sum("views").alias("views_after"), F.sum("interests").alias("interests_after"), F.min(_TIME).alias("first_action_after"))
+    return left_join(impressions.select("session_id"), followed, ["session_id"]).fillna(0, ["views_after", "interests_after"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickwise.operators import behaviour as bh
 from clickwise.operators.joins import left_join
 from clickwise.operators.metrics import rate_by
-from clickwise.operators.point_in_time import history_before
+from clickwise.operators.point_in_time import browsing_after, history_before
 from clickwise.plans.features import behaviour_table, history_tables
 from clickwise.plans.history import clean_log
 from clickwise.plans.impressions import sessions
@@ -94,6 +94,26 @@ POINT_IN_TIME_FEATURES_SQL = f"""WITH {CLEAN_IMPRESSIONS_CTE}, {CLEAN_LOG_CTE},
 SELECT session_id, is_train, {", ".join(bh.BEHAVIOUR_COLUMNS)} FROM beh"""
 
 
+def browsing_after_ad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every ad shown: its user's views and interests on the product until the next ad for it.
+
+    Judges ads by what they lead to beyond the click. Most ads have nothing after them.
+    """
+    imp = sessions(spark, data_dir).select("session_id", *bh.PAIR_KEYS, "date_time")
+    return browsing_after(imp, clean_log(spark, data_dir))
+
+
+BROWSING_AFTER_AD_SQL = f"""WITH {CLEAN_IMPRESSIONS_CTE}, {CLEAN_LOG_CTE}, ranked AS (
+  SELECT i.session_id, l.action, l.date_time,
+         row_number() OVER (PARTITION BY l.user_id, l.product, l.date_time, l.action ORDER BY i.date_time DESC, i.session_id DESC) AS place
+  FROM clean_log l JOIN imp i ON i.user_id IS NOT DISTINCT FROM l.user_id
+    AND i.product IS NOT DISTINCT FROM l.product AND i.date_time < l.date_time
+)
+SELECT i.session_id, count(*) FILTER (WHERE r.action = 'view') AS views_after,
+       count(*) FILTER (WHERE r.action = 'interest') AS interests_after, min(r.date_time) AS first_action_after
+FROM imp i LEFT JOIN ranked r ON r.session_id = i.session_id AND r.place = 1 GROUP BY i.session_id"""
+
+
 def user_product_feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session with its pair's history columns, null without pair history."""
     pairs = bh.user_product_history(bh.daily_rollup(clean_log(spark, data_dir)))

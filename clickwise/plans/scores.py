@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators.encoding import RATE_COLUMNS
+from clickwise.operators.jackknife import auc_without_each
 from clickwise.operators.joins import left_join
 from clickwise.operators.metrics import binned_auc, blend, exact_auc, pearson
 from clickwise.operators.splits import DEFAULT_CUTOFF, wall_clock
@@ -112,6 +113,81 @@ SELECT CAST(count(*) AS BIGINT) AS pairs,
 FROM b"""
 
 
+def blend_gain(scored: DataFrame, user: str = "user_id") -> DataFrame:
+    """Per single score (``glm``, ``gbt``): how much better their ``blend`` ranks, with its standard error.
+
+    ``scored`` holds ``is_click`` and the three scores of each session. Sessions of one user are alike, so
+    the error comes from leaving out whole users, one at a time. It is null where that empties a class.
+    """
+    names = ["glm", "gbt", "blend"]
+    long = scored.select(user, "is_click", F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("score")) for n in names])).alias("s"))
+    units = auc_without_each(long.select(user, "is_click", "s.*"), "is_click", "score", user, ["name"])
+    of = lambda name, column: F.max(F.when(F.col("name") == name, F.col(column)))
+    users = units.groupBy(user).agg(F.max("rows").alias("rows"), *[of(n, c).alias(f"{n}_{c}") for n in names for c in ("auc", "auc_without")])
+    compared = [
+        F.struct(
+            F.lit(n).alias("compared_with"),
+            F.col("blend_auc"),
+            F.col(f"{n}_auc").alias("other_auc"),
+            (F.col("blend_auc_without") - F.col(f"{n}_auc_without")).alias("gain_without"),
+        )
+        for n in names[:2]
+    ]
+    gains = users.select("rows", F.explode(F.array(*compared)).alias("c")).select("rows", "c.*").groupBy("compared_with").agg(
+        F.sum("rows").alias("sessions"),
+        F.count("*").alias("users"),
+        F.max("blend_auc").alias("blend_auc"),
+        F.max("other_auc").alias("other_auc"),
+        F.when(F.count("gain_without") == F.count("*"), F.sqrt((F.count("*") - 1) * F.var_pop("gain_without"))).alias("standard_error"),
+    )
+    both = scored.sparkSession.createDataFrame([(n,) for n in names[:2]], "compared_with string")
+    return both.join(gains, "compared_with", "left").select(
+        "compared_with",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("sessions", "users")],
+        "blend_auc",
+        "other_auc",
+        (F.col("blend_auc") - F.col("other_auc")).alias("gain"),
+        "standard_error",
+    )
+
+
+def blend_gain_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the blend of the two stand-in scores ranks validation sessions better than either alone."""
+    rated = rated_sessions(spark, data_dir, "fit", DEFAULT_CUTOFF, keep=("user_id", "is_train", "date_time", "is_click")).filter(_validation())
+    scores = {"glm": "campaign_id_event_rate", "gbt": "product_event_rate"}
+    scored = rated.select("user_id", "is_click", *[F.coalesce(F.col(c) / 100, F.lit(UNSEEN_SCORE)).alias(n) for n, c in scores.items()])
+    scored = scored.withColumn("blend", blend("glm", "gbt"))
+    return blend_gain(scored.select("user_id", "is_click", *[F.round(n, 12).alias(n) for n in ("glm", "gbt", "blend")]))
+
+
+BLEND_GAIN_TEST_SQL = f"""WITH {rate_join_ctes(FIT_SPLIT_FILTER)}, v AS (
+  SELECT user_id, is_click, coalesce(campaign_id_event_rate / 100, {UNSEEN_SCORE}) AS glm,
+         coalesce(product_event_rate / 100, {UNSEEN_SCORE}) AS gbt FROM rated WHERE {_VALIDATION_SQL}
+), l AS (
+  SELECT user_id, is_click, 'glm' AS name, round(glm, 12) AS s FROM v
+  UNION ALL SELECT user_id, is_click, 'gbt', round(gbt, 12) FROM v
+  UNION ALL SELECT user_id, is_click, 'blend', round(0.6 * glm + 0.4 * gbt, 12) FROM v
+), gone AS (
+  SELECT DISTINCT user_id AS u FROM v UNION ALL SELECT NULL
+), g AS (
+  SELECT u, name, s, count(*) FILTER (WHERE is_click = 1) AS p, count(*) FILTER (WHERE is_click = 0) AS n
+  FROM gone JOIN l ON u IS NULL OR user_id <> u GROUP BY ALL
+), c AS (
+  SELECT *, coalesce(sum(n) OVER (PARTITION BY u, name ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb FROM g
+), a AS (
+  SELECT u, name, CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (nb + n / 2.0)) / (sum(p) * sum(n)) END AS auc FROM c GROUP BY ALL
+), w AS (
+  SELECT o.name AS compared_with, o.u, max(b.auc) AS blend_auc, max(o.auc) AS other_auc
+  FROM a o JOIN a b ON b.name = 'blend' AND b.u IS NOT DISTINCT FROM o.u WHERE o.name <> 'blend' GROUP BY ALL
+), e AS (
+  SELECT compared_with, count(*) AS users, var_pop(blend_auc - other_auc) AS spread, count(blend_auc) AS known
+  FROM w WHERE u IS NOT NULL GROUP BY ALL
+)
+SELECT compared_with, (SELECT count(*) FROM v) AS sessions, users, blend_auc, other_auc, blend_auc - other_auc AS gain,
+       CASE WHEN known = users THEN sqrt((users - 1) * spread) END AS standard_error
+FROM w JOIN e USING (compared_with) WHERE u IS NULL"""
+
+
 def rate_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC of each click rate alone, fitted on all labelled rows and on the fit split.
 

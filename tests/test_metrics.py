@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from clickwise.operators.jackknife import auc_without_each
 from clickwise.operators.metrics import binned_auc, blend, exact_auc, pearson
+from clickwise.plans.scores import blend_gain
 
 # Invented scores for six sessions; rows 2 and 3 tie on glm.
 SCORES = [
@@ -121,3 +123,22 @@ def test_calibration_bins_match_brute_force(spark):
         assert abs(r["observed_rate"] - sum(y for y, _ in members) / len(members)) < 1e-12
         assert abs(r["mean_score"] - sum(s for _, s in members) / len(members)) < 1e-12
         assert r["low"] <= r["mean_score"] <= r["high"]
+
+
+def test_auc_without_each_user_matches_brute_force(spark):
+    """One user holds a third of all rows; scores tie within and across users."""
+    rnd = random.Random(8)
+    rows = [(rnd.choice([1, 1, 1, 2, 3, 4, 5, 6, 7]), rnd.randrange(2), float(rnd.randrange(12))) for _ in range(300)]
+    df = spark.createDataFrame([("a", *r) for r in rows] + [("b", 1, 1, 0.5), ("b", 2, 0, 0.1)], "g string, u int, y int, s double")
+    got = {(r.g, r.u): r for r in auc_without_each(df, "y", "s", "u", ["g"]).collect()}
+    for user in range(1, 8):
+        r = got["a", user]
+        assert r.rows == sum(u == user for u, *_ in rows)
+        assert r.auc == pytest.approx(_brute_auc([p for _, *p in rows]), abs=1e-12)
+        assert r.auc_without == pytest.approx(_brute_auc([p for u, *p in rows if u != user]), abs=1e-12)
+    assert [(got["b", u].auc, got["b", u].auc_without) for u in (1, 2)] == [(1.0, None)] * 2
+
+
+def test_blend_gain_of_no_sessions(spark):
+    none = spark.createDataFrame([], "user_id long, is_click int, glm double, gbt double, blend double")
+    assert sorted(tuple(r) for r in blend_gain(none).collect()) == [(n, 0, 0, None, None, None, None) for n in ("gbt", "glm")]

@@ -1,4 +1,4 @@
-"""Browsing history as it stood at an impression."""
+"""Browsing before and after an impression."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from clickwise.operators.point_in_time import history_before
+from clickwise.operators.point_in_time import browsing_after, history_before
 from clickwise.plans import engagement
 from clickwise.plans.history import clean_log
 from clickwise.plans.impressions import sessions
@@ -61,3 +61,19 @@ def test_empty_log(spark):
 def test_matches_sql_at_small_scale(spark):
     folder = os.path.join(data_root(), "sf0.001")
     assert_matches(engagement.point_in_time_features(spark, folder), engagement.POINT_IN_TIME_FEATURES_SQL, folder)
+
+
+def test_browsing_follows_the_latest_ad(spark):
+    """Made-up rows: two ads at one time, a row of the same minute as an ad, another product, a null action."""
+    imp = spark.sql(
+        """SELECT i AS session_id, 1L AS user_id, p AS product, CAST(t AS TIMESTAMP_NTZ) AS date_time FROM VALUES
+        (1, 'A', '2026-03-01 10:00'), (2, 'A', '2026-03-01 10:00'), (3, 'A', '2026-03-02 10:00'), (4, 'B', '2026-03-01 09:00') AS v(i, p, t)"""
+    )
+    log = spark.sql(
+        """SELECT CAST(t AS TIMESTAMP_NTZ) AS date_time, 1L AS user_id, 'A' AS product, a AS action FROM VALUES
+        ('2026-03-01 10:00', 'view'), ('2026-03-01 10:01', CAST(NULL AS STRING)), ('2026-03-01 12:00', 'view'), ('2026-03-02 10:00', 'interest'),
+        ('2026-03-02 10:05', 'view'), ('2026-03-02 10:05', 'interest') AS v(t, a)"""
+    )
+    rows = [tuple(map(str, r)) for r in browsing_after(imp, log).orderBy("session_id").collect()]
+    assert rows == [("1", "0", "0", "None"), ("2", "1", "1", "2026-03-01 10:01:00"), ("3", "1", "1", "2026-03-02 10:05:00"), ("4", "0", "0", "None")]
+    assert browsing_after(imp, log.limit(0)).agg(F.sum("views_after")).first()[0] == 0

@@ -41,7 +41,8 @@ def test_matches_reference_on_odd_rows(spark, fn, sql):
     assert_matches(fn(spark, folder), sql, folder)
 
 
-QUICK = {"impression_engagement", "behaviour_features", "dense_feature_table", "target_rate_join", "rate_feature_auc", "browsing_visits"}
+QUICK = {"impression_engagement", "behaviour_features", "dense_feature_table", "target_rate_join", "rate_feature_auc", "browsing_visits",
+         "browsing_after_ad", "blend_gain_test"}
 
 
 @pytest.mark.parametrize("fn,sql", [p for p in PAIRS if p.id in QUICK])

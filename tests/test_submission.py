@@ -1,4 +1,4 @@
-"""The run from CSV files to submission files."""
+"""Whole runs that end in submission files."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.plans.models import check_unique_ids, click_propensity
-from clickwise.plans.submission import csv_to_submission, ingest_csv
+from clickwise.operators.models import TreeSettings
+from clickwise.plans.models import check_unique_ids, click_propensity, fit_logistic, fit_trees, prepare_run
+from clickwise.plans.submission import NO_HOLDOUT, csv_to_submission, ingest_csv, tuned_submission
 from clickwise.sources.tables import TABLE_SCHEMAS, read_table
 from data_folders import data_root
 
@@ -53,3 +54,27 @@ def test_scores_agree_with_those_of_the_tables(spark, scratch):
 def test_repeated_template_id_is_an_error(spark):
     with pytest.raises(ValueError, match="repeated session_id"):
         check_unique_ids(spark.createDataFrame([(1,), (2,), (1,)], "session_id long"))
+
+
+def test_tuned_submission(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    quick = TreeSettings(rounds=2)
+    rows = tuned_submission(spark, folder, (3, 2), os.path.join(scratch, "files"), settings=quick).collect()
+    assert [(r.max_depth, r.glm_percent) for r in rows] == [(d, p) for d in (2, 3) for p in range(0, 101, 10)]
+    assert rows[10].validation_auc == rows[21].validation_auc  # the logistic score alone
+    assert [r.chosen for r in rows].index(True) == max(range(22), key=lambda i: rows[i].validation_auc) and sum(r.chosen for r in rows) == 1
+
+    run = fit_logistic(fit_trees(prepare_run(spark, folder, "fit"), TreeSettings(rounds=2, max_depth=3)))
+    scored = run.scored().filter("split = 'validation'").select("is_click", (0.6 * F.col("glm") + 0.4 * F.col("gbt")).alias("s")).toPandas()
+    high, low = (scored.s[scored.is_click == k].to_numpy()[:, None] for k in (1, 0))
+    assert rows[17].validation_auc == pytest.approx((high > low.T).mean() + (high == low.T).mean() / 2)
+
+    read = spark.read.option("header", True).schema("session_id long, is_click double").csv(os.path.join(scratch, "files", "submission")).collect()
+    assert sorted(r.session_id for r in read) == sorted(r.session_id for r in read_table(spark, folder, "submission_template").collect())
+    assert all(0 <= r.is_click <= 1 for r in read)
+
+
+def test_nothing_is_chosen_without_validation_rows(spark, scratch):
+    files = os.path.join(scratch, "files")
+    rows = tuned_submission(spark, os.path.join(data_root(), "sf0.001"), (2,), files, cutoff=NO_HOLDOUT).collect()
+    assert {(r.validation_auc, r.chosen) for r in rows} == {(None, False)} and not os.path.exists(files)

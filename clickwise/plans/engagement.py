@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators import behaviour as bh
+from clickwise.operators.ingest import clean_browse_log
 from clickwise.operators.joins import left_join
 from clickwise.operators.metrics import rate_by
 from clickwise.operators.point_in_time import browsing_after, history_before
@@ -23,6 +24,7 @@ from clickwise.plans.sql_parts import (
     HISTORY_CTE,
     behaviour_cte,
 )
+from clickwise.sources.tables import read_table
 
 ENGAGEMENT_CTES = _ALL = f"WITH {CLEAN_IMPRESSIONS_CTE}, {CLEAN_LOG_CTE}, {HISTORY_CTE}, {BEHAVIOUR_CTE}"
 
@@ -72,7 +74,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     treated as new, and recency is never negative.
     """
     imp = sessions(spark, data_dir).select("session_id", "is_train", *bh.PAIR_KEYS, "date_time")
-    known = history_before(imp, clean_log(spark, data_dir))
+    known = history_before(imp, clean_browse_log(read_table(spark, data_dir, "browse_log")))
     return bh.derive_engagement(known).select("session_id", "is_train", *bh.BEHAVIOUR_COLUMNS)
 
 

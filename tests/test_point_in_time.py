@@ -77,3 +77,18 @@ def test_browsing_follows_the_latest_ad(spark):
     rows = [tuple(map(str, r)) for r in browsing_after(imp, log).orderBy("session_id").collect()]
     assert rows == [("1", "0", "0", "None"), ("2", "1", "1", "2026-03-01 10:01:00"), ("3", "1", "1", "2026-03-02 10:05:00"), ("4", "0", "0", "None")]
     assert browsing_after(imp, log.limit(0)).agg(F.sum("views_after")).first()[0] == 0
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def _made_up(spark):
+    imp = spark.sql("SELECT id AS session_id, id % 3 AS user_id, 'A' AS product, CAST('2026-03-01 10:00' AS TIMESTAMP_NTZ) AS date_time FROM range(9)")
+    return imp, imp.select("date_time", "user_id", "product", F.lit("view").alias("action"))
+
+
+def test_history_moves_the_log_twice_at_most(spark):
+    """Once by user and day; then only one row per user, product and day."""
+    df = history_before(*_made_up(spark))
+    assert _shuffles(df) == 2 and df.count() == 9

@@ -102,7 +102,7 @@ def browsing_after_ad(spark: SparkSession, data_dir: str) -> DataFrame:
     Judges ads by what they lead to beyond the click. Most ads have nothing after them.
     """
     imp = sessions(spark, data_dir).select("session_id", *bh.PAIR_KEYS, "date_time")
-    return browsing_after(imp, clean_log(spark, data_dir))
+    return browsing_after(imp, clean_browse_log(read_table(spark, data_dir, "browse_log")))
 
 
 BROWSING_AFTER_AD_SQL = f"""WITH {CLEAN_IMPRESSIONS_CTE}, {CLEAN_LOG_CTE}, ranked AS (

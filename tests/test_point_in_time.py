@@ -92,3 +92,9 @@ def test_history_moves_the_log_twice_at_most(spark):
     """Once by user and day; then only one row per user, product and day."""
     df = history_before(*_made_up(spark))
     assert _shuffles(df) == 2 and df.count() == 9
+
+
+def test_browsing_after_stores_no_copy_of_the_log(spark):
+    """Each day of a user is worked on as it arrives."""
+    df = browsing_after(*_made_up(spark))
+    assert "Scan parquet" not in df._jdf.queryExecution().executedPlan().toString() and df.count() == 9

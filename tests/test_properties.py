@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwise.operators import behaviour as bh
+from clickwise.operators.encoding import CLICK_RATE_SPECS
 from clickwise.operators.ingest import dedup_browse_log, ingest_impressions
 from clickwise.plans import encodings, engagement, history
-from clickwise.plans.features import CleanInputs, dense_feature_table
+from clickwise.plans.features import CleanInputs, dense_feature_table, fit_lookups
 from clickwise.sources.tables import read_table
 from data_folders import data_root
 
@@ -77,3 +78,11 @@ def test_log_scan_prunes_columns_and_pushes_filters(spark, odd):
     df = history.clean_log(spark, odd).filter(F.col("user_id") == 42).select("user_id", "product")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,42)]" in plan
+
+
+def test_click_rates_are_fitted_once(spark):
+    """Made-up sessions: the lookups read stored rates, so no rate goes back to the sessions."""
+    keys = sorted({k for s in CLICK_RATE_SPECS for k in s.keys})
+    sessions = spark.range(20).select(F.col("id").alias("user_id"), (F.col("id") % 2).alias("is_click"), *[F.lit("1").alias(k) for k in keys])
+    rates = fit_lookups(sessions).rates
+    assert "Aggregate" not in _plan(rates) and rates.count() == len(CLICK_RATE_SPECS)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwise.operators import models as mdl
+from clickwise.operators.encoding import OneHotLevel, one_hot_encode
 from clickwise.operators.metrics import exact_auc
 
 
@@ -53,6 +54,15 @@ def test_constant_columns_are_aliased(spark):
     assert mdl.aliased_columns(df, ["c", "a", "b"]) == ["c"]
 
 
+def test_one_hot_columns_compare_whole_numbers_and_text(spark):
+    # Invented codes: a null, a negative one, one not seen before, and text that looks like a number.
+    df = spark.createDataFrame([(1, None, "07"), (2, -3, "7"), (3, 12, None), (4, 5, "x")], "i int, code long, word string")
+    levels = [OneHotLevel("code", v, f"code_{k}") for k, v in enumerate([None, "-3", "12"])] + [OneHotLevel("word", v, f"word_{k}") for k, v in enumerate([None, "7", "x"])]
+    assert [tuple(r) for r in one_hot_encode(df, levels).orderBy("i").collect()] == [
+        (1, 1, 0, 0, 0, 0, 0), (2, 0, 1, 0, 0, 1, 0), (3, 0, 0, 1, 1, 0, 0), (4, 0, 0, 0, 0, 0, 1)
+    ]
+
+
 def test_early_stopping_rule():
     aucs = [0.6, 0.7, 0.7, 0.69, 0.7, 0.65, 0.7, 0.9]
     trained, best = mdl.early_stopping_rounds(aucs, patience=5)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from clickwise.operators import models as mdl
 from clickwise.operators.encoding import OneHotLevel, one_hot_encode
 from clickwise.operators.metrics import exact_auc
+from clickwise.plans import models as plans
+from clickwise.plans.features import ModelMatrix
 
 
 def _twenty_rows(spark):
@@ -63,6 +65,32 @@ def test_one_hot_columns_compare_whole_numbers_and_text(spark):
     ]
 
 
+def test_logistic_fit_computes_its_rows_once(spark, monkeypatch):
+    """However many iterations the fit takes, the stored features are unpacked once for all of them."""
+    unpacked = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def day(value):
+        unpacked.add(1)
+        return value
+
+    noisy = _noisy_clicks(spark).select(F.col("i").alias("session_id"), F.lit("fit").alias("split"), "is_click", (F.col("i") % 5).alias("day"), "a", "b", (2 * F.col("a")).alias("c"))
+    matrix = ModelMatrix(noisy, ["a", "b", "c"], ["b", "a", "c", "day"])
+    fit, read = mdl.fit_glm, []
+
+    def counted(train):
+        before = unpacked.value
+        model = fit(train)
+        read.append(unpacked.value - before)
+        return model
+
+    monkeypatch.setattr(mdl, "fit_glm", counted)
+    run = plans.fit_logistic(plans.ModelRun(matrix, plans.assemble_trees(matrix).withColumn("day", day("day")), None, []))
+    assert run.glm_used == ["b", "a", "day"] and run.aliased == ["c"]
+    assert run.glm.coefficients.toArray() == pytest.approx(fit(mdl.assemble(noisy, ["b", "a", "day"])).coefficients.toArray(), abs=1e-6)
+    assert read == [400]
+
+
 def test_early_stopping_rule():
     aucs = [0.6, 0.7, 0.7, 0.69, 0.7, 0.65, 0.7, 0.9]
     trained, best = mdl.early_stopping_rounds(aucs, patience=5)
@@ -113,8 +141,6 @@ def test_boosting_without_clicks_to_watch(spark):
 
 
 def test_feature_importance_covers_every_tree_column(spark, sf0001):
-    from clickwise.plans import models as plans
-
     out = plans.feature_importance(spark, sf0001, mdl.TreeSettings(rounds=3)).collect()
     assert out
     assert abs(sum(r["importance"] for r in out) - 1.0) < 1e-9
